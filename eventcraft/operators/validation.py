@@ -42,19 +42,18 @@ REJECTION_REASONS = (
 
 # Copy order inside one event id: newest load first, then newest event time,
 # then the payload columns ascending; NULLs last at every step.
-DUPLICATE_ORDER = (
-    F.col("loaded_at").desc_nulls_last(),
-    F.col("event_timestamp").desc_nulls_last(),
-    F.col("source_filename").asc_nulls_last(),
-    F.col("user_id").asc_nulls_last(),
-    F.col("session_id").asc_nulls_last(),
-    F.col("event_type").asc_nulls_last(),
-    F.col("country").asc_nulls_last(),
-    F.col("device").asc_nulls_last(),
-    F.col("product_id").asc_nulls_last(),
-    F.col("price").asc_nulls_last(),
+DUPLICATE_ORDER_DESC = ("loaded_at", "event_timestamp")
+DUPLICATE_ORDER_ASC = (
+    "source_filename", "user_id", "session_id", "event_type", "country", "device", "product_id", "price",
 )
 
+
+def duplicate_order() -> list[Column]:
+    """Sort order of the copies of one event id, first-ranked copy first."""
+    return [F.col(c).desc_nulls_last() for c in DUPLICATE_ORDER_DESC] + [
+        F.col(c).asc_nulls_last() for c in DUPLICATE_ORDER_ASC
+    ]
+
 RANKED_COLUMNS = BRONZE_COLUMNS + ("row_num",)
 VALIDATED_COLUMNS = RANKED_COLUMNS + ("rejection_reason",)
 CLEAN_COLUMNS = BRONZE_COLUMNS + ("silver_created_at",)
@@ -109,7 +108,7 @@ def rank_duplicates(bronze: DataFrame, hot_rows: int = 1_000_000, sample_fractio
     ranked = number_within_groups(
         bronze.select(*BRONZE_COLUMNS),
         "event_id",
-        list(DUPLICATE_ORDER),
+        duplicate_order(),
         name="row_num",
         hot_rows=hot_rows,
         sample_fraction=sample_fraction,
