@@ -70,9 +70,12 @@ def try_price(text: Column, precision: int = 10, scale: int = 2) -> Column:
     digits = F.substring(F.concat(frac, F.lit("0" * (scale + 1))), 1, scale + 1)
     normalised = F.concat(sign, whole, F.lit("."), digits)
     fits = F.length(whole) <= precision - scale + 1
+    target = f"decimal({precision},{scale})"
+    # Short text casts directly (the cast rounds half up and stays within 38 digits);
+    # only very long digit strings need the normalised form.
     return F.when(
-        text.rlike(_DECIMAL_TEXT) & fits,
-        normalised.try_cast(f"decimal({precision},{scale})"),
+        text.rlike(_DECIMAL_TEXT),
+        F.when(F.length(text) <= 30, text.try_cast(target)).when(fits, normalised.try_cast(target)),
     )
 
 

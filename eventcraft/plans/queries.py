@@ -22,7 +22,7 @@ from eventcraft.sources.tables import stream_table
 from eventcraft.streaming import raw_stream
 from eventcraft.plans.models import EventModels
 from eventcraft.session import configure, run_folder
-from eventcraft.sources.tables import read_table
+from eventcraft.sources.tables import read_table, spread
 from eventcraft.sources.warehouse import Warehouse
 
 # Build time stamped on output rows by the named queries, so that reruns compare equal.
@@ -38,16 +38,21 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_input(spark, tables_dir, "raw_events")
+    return spread(read_input(spark, tables_dir, "raw_events"))
 
 
 def _bronze(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     return bronze_ops.bronze_events(_raw(spark, tables_dir), run_ts)
 
 
+def _bronze_table(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Bronze typed once and stored, as the daily build does, so later passes read columns, not JSON."""
+    return _warehouse(spark, "bronze").publish(_bronze(spark, tables_dir, run_ts), "bronze", "bronze_events")
+
+
 def _models(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS, with_catalog: bool = False) -> EventModels:
     products = read_input(spark, tables_dir, "products") if with_catalog else None
-    return EventModels(_bronze(spark, tables_dir, run_ts), products=products, run_ts=run_ts)
+    return EventModels(_bronze_table(spark, tables_dir, run_ts), products=products, run_ts=run_ts)
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -206,7 +211,7 @@ def merge_bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_bronze_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze as load-by-load merges would leave it."""
-    return incremental.replay_by_load(_bronze(spark, tables_dir))
+    return incremental.replay_by_load(_bronze_table(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- silver reports

@@ -16,6 +16,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer splits than that.
+
+    Large tables already split into many more partitions than slots and are
+    returned unchanged; a small table stored as one row group would
+    otherwise be processed (e.g. JSON-parsed) by a single task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming read of one input table; new files under it are picked up as they arrive.
 
