@@ -10,7 +10,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventcraft.operators import bronze as bronze_ops
 from eventcraft.operators import gold, incremental, quality, validation
@@ -102,8 +101,11 @@ def run_incremental(
                  "gold_conversion_funnel_daily"):
         wh.publish(getattr(models, name), "gold", name)
 
-    result.checks = quality.quality_report(published_tables(wh, raw))
-    result.failed_checks = [r.asDict() for r in result.checks.where(F.col("status") != "pass").collect()]
+    # One row per declared check (a fixed, small number), evaluated once.
+    checks = quality.quality_report(published_tables(wh, raw))
+    rows = checks.collect()
+    result.checks = spark.createDataFrame(rows, checks.schema)
+    result.failed_checks = [r.asDict() for r in rows if r["status"] != "pass"]
     return result
 
 

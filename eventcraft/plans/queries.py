@@ -425,14 +425,14 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and publish every model, then run the declared check suite over the published tables."""
+    """Build and publish every model, then the declared check suite's result over the published tables."""
     raw = _raw(spark, tables_dir)
     wh = _warehouse(spark, "quality_report")
-    jobs.run_incremental(
+    result = jobs.run_incremental(
         spark, wh, raw, read_input(spark, tables_dir, "products"), DEFAULT_RUN_TS,
         as_of=DEFAULT_RUN_TS.replace(tzinfo=None), enforce_freshness=False,
     )
-    return quality.quality_report(jobs.published_tables(wh, raw))
+    return result.checks
 
 
 # ---------------------------------------------------------------- end-to-end jobs
