@@ -1,4 +1,4 @@
-"""Merge, replay, snapshot, freshness and loader contracts on hand-built rows (made up for the tests)."""
+"""Merge, replay, snapshot, freshness and loader rules on hand-built rows (made up for the tests)."""
 
 import datetime as dt
 import gzip
@@ -24,7 +24,7 @@ def _keyed(spark, rows, loaded_at=LOAD_1):
         [(k, v, loaded_at, None, None, None, None, None, None, None, None, None) for k, v in rows], KEYED)
 
 
-def test_merge_contract(spark):
+def test_merge_rules(spark):
     target = _keyed(spark, [("a", "t"), ("b", "t"), (None, "t")])
     source = _keyed(spark, [("b", "new"), ("c", "s1"), ("c", "s2"), (None, "s")])
     got = sorted((r["event_id"] or "", r["v"]) for r in incremental.merge_upsert(target, source).collect())
