@@ -8,7 +8,8 @@ shared by many texts is never expanded into all of its pairs at once:
 1. each text is compared with the first text of its bands;
 2. texts still apart from others in a band are compared with one text of it,
    drawn anew for every band;
-3. only pairs that are still in different groups are compared one by one.
+3. texts of a band that are still in different groups are all compared, in
+   blocks, and only similar pairs leave the comparison.
 
 Two candidates therefore end in one group or have been compared directly.
 """
@@ -29,6 +30,8 @@ GRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 HASHES = 256
+# Texts of one band that are compared with each other at once.
+BLOCK = 128
 
 
 def choose_bands(similarity: float, recall: float, hashes: int = HASHES) -> tuple[int, int]:
@@ -114,6 +117,66 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         .mapInArrow(_similar(similarity), "node long, other long"), "similar-texts")
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of n-grams that each pair of sets has in common."""
+    grams, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(grams, kind="stable")
+    grams, member = grams[order], member[order]
+    number = np.cumsum(np.append(False, grams[1:] != grams[:-1]))
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    shared = np.flatnonzero(np.bincount(number) > 1)
+    for low in range(0, len(shared), 4096):
+        part = shared[low:low + 4096]
+        begin, end = np.searchsorted(number, [part[0], part[-1] + 1])
+        held = np.zeros((len(sets), part[-1] - part[0] + 1), np.float32)
+        held[member[begin:end], number[begin:end] - part[0]] = 1
+        held = held[:, part - part[0]]
+        common += held @ held.T
+    return common
+
+
+def _links_between_groups(similarity: float):
+    """One link from each text of a block to each other group that holds a similar text."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for texts in batch["texts"]:
+                nodes, groups, blocks = (texts.values.field(i).to_numpy() for i in range(3))
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in texts.values.field(3)]
+                common, size = _common(sets), np.array([len(x) for x in sets])
+                near = common >= similarity * (size[:, None] + size[None, :] - common)
+                near &= groups[:, None] > groups[None, :]
+                if blocks.min() < blocks.max():
+                    near &= blocks[:, None] != blocks[None, :]
+                a, b = np.nonzero(near)
+                first = np.unique(np.stack([a, groups[b]]), axis=1, return_index=True)[1]
+                found.append(np.stack([nodes[a[first]], nodes[b[first]]]))
+            pairs = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["node", "other"])
+    return compare
+
+
+def _compared_in_blocks(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare all texts that share a band but not a group.
+
+    The texts of a band are dealt into blocks of about ``BLOCK``, and each task
+    row holds two blocks, so pairs exist only inside the comparison.
+    """
+    bands = (
+        grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("n"))
+        .where("a < b").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    dealt = (
+        grouped.join(bands, "band").withColumn("block", F.pmod(F.xxhash64("node", "band"), F.col("blocks")).cast("int"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("band", "node", "group", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")))
+    blocks = (
+        dealt.join(sets, "node").groupBy("band", "low", "high")
+        .agg(F.collect_list(F.struct("node", "group", "block", "grams")).alias("texts")))
+    return stored(
+        blocks.select("texts").mapInArrow(_links_between_groups(similarity), "node long, other long").distinct(),
+        "links-between-groups")
+
+
 def _toward_lowest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link each text's neighbours to its lowest neighbour; ``links`` lead from ``node`` to a lower ``other``."""
     seen = links
@@ -148,8 +211,9 @@ def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float =
     """Every row's ``doc_id`` and ``version`` (hash of its text) with its group of near-duplicates.
 
     ``row`` numbers the rows; ``group`` is the lowest ``row`` of the group.
-    ``n_links`` counts the other texts that this text was found to be similar
-    to, and ``n_copies`` the rows with the same words.
+    ``n_copies`` counts the rows with the same words.  ``n_links`` counts the
+    other texts that this one was compared with and found similar to; texts
+    that are already in one group through a third are not compared again.
 
     Two texts are similar if their sets of ``gram``-word n-grams have a
     Jaccard similarity of at least ``similarity``; a pair just at that bound
@@ -194,13 +258,7 @@ def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float =
     links = links.unionAll(_verified(_ordered(pairs), sets, similarity))
     groups = connected(links)
 
-    apart = stored(_grouped(crowded, groups), "grouped-bands")
-    held = apart.select("band", "group").distinct()
-    mixed = held.join(held.select("band", F.col("group").alias("other_group")), "band").where("group > other_group")
-    members = apart.withColumnsRenamed({"node": "other", "group": "other_group"})
-    pairs = (
-        mixed.join(apart, ["band", "group"]).join(members, ["band", "other_group"]).select("node", "other"))
-    links = links.unionAll(_verified(_ordered(pairs), sets, similarity))
+    links = links.unionAll(_compared_in_blocks(_grouped(crowded, groups), sets, similarity))
     groups = connected(links)
 
     partners = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
