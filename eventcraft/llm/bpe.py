@@ -30,7 +30,9 @@ from eventcraft.llm.tables import column, extended
 from eventcraft.llm.words import WHITE_SPACE, Words, gather, text_words
 
 # Bytes of text whose distinct words are encoded together.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
+# Rows decoded at once.
+DECODE_ROWS = 500
 # Characters from this first UTF-8 byte on may be classed differently by another Unicode version.
 _RARE = 0xD5
 
@@ -258,11 +260,16 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _vocabulary(SparkFiles.get(name)).tokens
-        for batch in batches:
+
+        def decoded(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = [
                 b" ".join(tokens[ids.values.to_numpy()].tolist()) if ids.is_valid and len(ids.values) else b""
                 for ids in batch["token_ids"]]
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*kept, "decoded_text"])
 
+        for batch in batches:
+            for low in range(0, len(batch), DECODE_ROWS):
+                yield decoded(batch.slice(low, DECODE_ROWS))
+
     return encoded.mapInArrow(run, extended(encoded.schema, decoded_text=StringType()))
