@@ -40,4 +40,4 @@ def id_number(product_id: Column, prefix: str = "product_") -> Column:
     number gives NULL.
     """
     stripped = F.replace(product_id, F.lit(prefix), F.lit(""))
-    return F.round(stripped.try_cast("decimal(38,6)"), 0).try_cast("bigint")
+    return stripped.try_cast("decimal(38,0)").try_cast("bigint")

@@ -24,9 +24,9 @@ EVENT_FIELDS = (
 )
 
 # yyyy-MM-dd, then T or one space, then HH:mm:ss with an optional 1-6 digit fraction.
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Optional minus, digits, then an optional point followed by digits.
-_DECIMAL_TEXT = r"^(-?)([0-9]+)(\.([0-9]+))?$"
+_DECIMAL_TEXT = r"^(-?)([0-9]+)(\.([0-9]+))?\z"
 
 
 def parse_payload(text: Column | str) -> Column:
@@ -44,6 +44,12 @@ def json_field(payload: Column, name: str) -> Column:
     return F.try_variant_get(payload, f"$.{name}", "string")
 
 
+def plain_number_field(payload: Column, name: str) -> Column:
+    """Like :func:`json_field`, but NULL for a JSON number written with an exponent."""
+    kind = F.schema_of_variant(F.try_variant_get(payload, f"$.{name}", "variant"))
+    return F.when(kind.eqNullSafe("DOUBLE"), None).otherwise(json_field(payload, name))
+
+
 def try_event_timestamp(text: Column) -> Column:
     """ISO-8601 text without zone as TIMESTAMP_NTZ, NULL for anything else.
 

@@ -251,13 +251,21 @@ def catalog_changes_by_load(loads: DataFrame) -> DataFrame:
     last_seq = order.select(F.max("_seq")).scalar()
     per_load = (
         pairs.where((F.col("_seq") >= 2) & (F.col("_seq") <= last_seq))
+        # A product with several rows in one load counts once, as changed if any of them differs.
+        .groupBy("_seq", "product_id")
+        .agg(
+            F.bool_and(F.col("_prev").isNull()).alias("_added"),
+            F.bool_and(F.col("_cur").isNull()).alias("_removed"),
+            F.bool_or(both & ~same).alias("_changed"),
+            F.bool_or(both & ~same & F.coalesce(newer, F.lit(False))).alias("_newer"),
+        )
         .groupBy("_seq")
         .agg(
-            F.count_if(F.col("_cur").isNotNull() & F.col("_prev").isNull()).alias("added"),
-            F.count_if(F.col("_cur").isNull() & F.col("_prev").isNotNull()).alias("removed"),
-            F.count_if(both & ~same).alias("changed"),
-            F.count_if(both & same).alias("unchanged"),
-            F.count_if(both & ~same & newer).alias("newer_timestamp"),
+            F.count_if("_added").alias("added"),
+            F.count_if("_removed").alias("removed"),
+            F.count_if("_changed").alias("changed"),
+            F.count_if(~F.col("_added") & ~F.col("_removed") & ~F.col("_changed")).alias("unchanged"),
+            F.count_if("_newer").alias("newer_timestamp"),
         )
     )
     return per_load.join(order, "_seq").select(

@@ -18,6 +18,7 @@ from eventcraft.functions import (
     parse_payload,
     to_event_date,
     try_event_timestamp,
+    plain_number_field,
     try_price,
 )
 
@@ -61,7 +62,7 @@ def bronze_events(
         *(fields[name].alias(name) for name in ("event_id", "user_id", "session_id", "event_type")),
         try_event_timestamp(fields["event_timestamp"]).alias("event_timestamp"),
         *(fields[name].alias(name) for name in ("country", "device", "product_id")),
-        try_price(fields["price"]).alias("price"),
+        try_price(plain_number_field(F.col("_payload"), "price")).alias("price"),
         "source_filename",
         "loaded_at",
     )

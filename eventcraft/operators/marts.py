@@ -131,10 +131,8 @@ def unique_catalog(products: DataFrame) -> DataFrame:
         F.any_value(F.struct(*CATALOG_COLUMNS[1:])).alias("_row"),
     )
     conflict = F.raise_error(F.concat(F.lit("conflicting catalog rows for product_id "), F.col("product_id")))
-    checked = per_key.select(
-        "product_id",
-        F.when(F.col("_versions") > 1, conflict.cast(per_key.schema["_row"].dataType)).otherwise(F.col("_row")).alias("_row"),
-    )
+    # A filter, because a column would be pruned where no catalog attribute is read.
+    checked = per_key.where(F.when(F.col("_versions") > 1, conflict.cast("boolean")).otherwise(True))
     return checked.select("product_id", *(F.col(f"_row.{c}").alias(c) for c in CATALOG_COLUMNS[1:]))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcraft.functions import audit_stamp
@@ -116,6 +116,18 @@ def rank_duplicates(bronze: DataFrame, hot_rows: int = 1_000_000, sample_fractio
     return ranked.select(*RANKED_COLUMNS)
 
 
+def newest_copies(bronze: DataFrame) -> DataFrame:
+    """The first-ranked copy of each event id; rows without an id, which are never clean, are left out.
+
+    Only one row per id is kept, so Spark drops the others before the shuffle
+    and an id with many copies costs no more than any other.
+    """
+    order = Window.partitionBy("event_id").orderBy(*duplicate_order())
+    ranked = bronze.where(F.col("event_id").isNotNull()).select(*BRONZE_COLUMNS)
+    return ranked.withColumn("row_num", F.row_number().over(order)).where("row_num = 1").select(
+        *BRONZE_COLUMNS, F.col("row_num").cast("bigint").alias("row_num"))
+
+
 def validate_events(ranked: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """Add ``rejection_reason``: the first rule a ranked row breaks, NULL when it passes all."""
     all_rules = list(rules if rules is not None else row_rules()) + [duplicate_rule()]

@@ -10,6 +10,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventcraft.operators import bronze as bronze_ops
 from eventcraft.operators import gold, incremental, quality, validation
@@ -66,8 +67,14 @@ def run_incremental(
 
     if landing is not None:
         state = wh.location("raw", "landing_state")
+        earlier = landing_io.read_raw_folder(spark, f"{state}/rows").select("loaded_at")
+        if raw is not None:
+            earlier = earlier.unionAll(raw.select("loaded_at"))
+        newest = earlier.agg(F.max("loaded_at")).first()[0]
+        # Always after all loads so far, so that bronze takes late files too.
+        loaded_at = max(as_of, newest + dt.timedelta(microseconds=1)) if newest else as_of
         result.failed_loads = landing_io.load_raw(
-            spark, landing, f"{state}/rows", f"{state}/checkpoint", f"{state}/failures"
+            spark, landing, f"{state}/rows", f"{state}/checkpoint", f"{state}/failures", loaded_at
         )
         loaded = landing_io.read_raw_folder(spark, f"{state}/rows")
         raw = loaded if raw is None else raw.unionByName(loaded)
@@ -95,7 +102,8 @@ def run_incremental(
     _publish_silver(wh, models)
     models.use(clean=wh.table("silver", "silver_events_clean"))
     for name in ("fact_events", "fact_purchases", "dim_users", "dim_products", "dim_dates"):
-        wh.publish(getattr(models, name), "marts", name)
+        by_date = ["event_date"] if name.startswith("fact_") else []
+        wh.publish(getattr(models, name), "marts", name, partition_by=by_date)
     models.use(fact_events=wh.table("marts", "fact_events"), fact_purchases=wh.table("marts", "fact_purchases"))
     for name in ("gold_daily_metrics", "gold_events_by_type_daily", "gold_revenue_by_country_daily",
                  "gold_conversion_funnel_daily"):

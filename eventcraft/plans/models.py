@@ -53,7 +53,10 @@ class EventModels:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return validation.silver_events_clean(self.validated, self.run_ts)
+        if "validated" in self.__dict__:
+            return validation.silver_events_clean(self.validated, self.run_ts)
+        newest = validation.validate_events(validation.newest_copies(self.bronze))
+        return validation.silver_events_clean(newest, self.run_ts)
 
     @cached_property
     def rejected(self) -> DataFrame:

@@ -9,6 +9,7 @@ the case for local runs and tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,7 +37,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder, from ``spark.checkpoint.dir``.
 
-    When the session names none, a fresh private folder is created and
+    When a local session names none, a fresh private folder is created and
     registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             base = os.path.dirname(current.rstrip("/"))
     if not base:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         base = tempfile.mkdtemp(prefix="eventcraft-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)

@@ -22,9 +22,8 @@ def write_jsonl_daily(
 
     Null fields are written as JSON null.  Only the dates present in
     ``events`` are replaced (dynamic partition overwrite); other date
-    folders stay as they were.  Rows are not re-shuffled by date, which
-    would put a whole (possibly huge) day into one task; each task writes
-    its own file per date it holds, capped at ``max_records_per_file`` rows.
+    folders stay as they were.  Rows are gathered by date first; a large day is
+    split over several tasks.  Files hold ``max_records_per_file`` rows at most.
     """
     out = events.select(
         *(
@@ -34,7 +33,7 @@ def write_jsonl_daily(
         day_col,
     )
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", day_col).write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")

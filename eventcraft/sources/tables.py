@@ -29,15 +29,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one input table; new files under it are picked up as they arrive.
 
     A table stored as a single file is streamed from its folder with a file
-    name filter, since the file source watches folders.
+    name filter, since the file source watches folders.  A batch takes all
+    files that are there unless ``max_files_per_trigger`` sets a limit.
     """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or not os.path.exists(path):
+    table = spark.read.parquet(path)
+    schema, files = table.schema, table.inputFiles()
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.basename(files[0] if files else "") != os.path.basename(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

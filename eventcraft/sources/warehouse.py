@@ -66,10 +66,14 @@ class Warehouse:
         table: str,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace ``layer.table`` with ``df`` once it is fully written; return the published table."""
+        """Replace ``layer.table`` with ``df`` once it is fully written; return the published table.
+
+        Rows are gathered by the partition columns before they are written, so
+        a partition gets a few files of even size rather than one from each task.
+        """
         self.ensure_layers([layer])
         path = f"{self.location(layer, table)}/v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -124,7 +124,8 @@ def test_loader_all_or_nothing_and_restart(spark):
     rows = landing.read_raw_folder(spark, f"{state}/rows").collect()
     assert len(rows) == 2 and {r["loaded_at"] for r in rows} == {dt.datetime(2026, 1, 22, 7, 30)}
     assert [f["files"] for f in failures] == [["events_2026-01-22_0000.jsonl.gz"]]
-    assert landing.load_raw(spark, folder, f"{state}/rows", f"{state}/ck", f"{state}/failures") == []
+    again = landing.load_raw(spark, folder, f"{state}/rows", f"{state}/ck", f"{state}/failures")
+    assert [f["files"] for f in again] == [["events_2026-01-22_0000.jsonl.gz"]]
     assert landing.read_raw_folder(spark, f"{state}/rows").count() == 2
     with pytest.raises(Exception, match="malformed JSON"):
         landing.read_day_files(spark, folder, "2026-01-22", dt.datetime(2026, 1, 23)).collect()
