@@ -57,7 +57,7 @@ def place(measured: DataFrame, shards: int = SHARDS) -> DataFrame:
     share = F.greatest(*[F.col(c) / F.lit(float(max(total[c] or 0, 1))) for c in ("size", "n_words", "n_rows")]) * lots
     # Shares add up to three times the number of lots at most, so at most that many groups are split.
     split = measured.groupBy(*same).agg(*parts).select(*same, F.ceil(share).alias("pieces")).where("pieces > 1")
-    piece = F.xxhash64("text_hash", F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
+    piece = F.when(F.col("pieces").isNotNull(), F.xxhash64("text_hash", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))))
     in_lots = stored(
         measured.join(F.broadcast(split), same, "left")
         .withColumn("lot", F.coalesce(piece, F.pmod("text_hash", F.lit(lots)))).drop("pieces"), "lots")

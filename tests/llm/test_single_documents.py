@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +120,14 @@ def test_shards_are_even_and_numbered_without_gaps(corpus, prose):
     assert sharding.place(stored(sharding.measure_sizes(corpus([])), "test")).count() == 0
 
 
+def test_lots_do_not_grow_with_the_corpus(corpus, monkeypatch):
+    packed = []
+    monkeypatch.setattr(sharding, "_pack", lambda sizes, shards: packed.append(len(sizes)) or np.arange(len(sizes)) % shards)
+    monkeypatch.setattr(sharding, "LOTS_PER_SHARD", 4)
+    sharding.place(stored(sharding.measure_sizes(corpus([f"text {i}" for i in range(500)])), "test"), shards=3)
+    assert packed[0] <= 12
+
+
 def test_severity_finds_held_out_insults(spark, corpus, prose):
     insults = ["knave", "scoundrel", "wretch"]
     texts = [prose(60) + (f" {insults[i % 3]} {insults[i // 3 % 3]} " * (1 + i % 3) if i % 4 == 0 else "") + prose(20) for i in range(600)]
