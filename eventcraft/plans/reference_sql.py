@@ -482,20 +482,23 @@ def reference_sql() -> dict[str, str]:
         "catalog_changes_by_load": _with(
             ",\nseqs AS (SELECT load_id, ROW_NUMBER() OVER (ORDER BY load_id) AS seq FROM (SELECT DISTINCT load_id FROM loads)),\n"
             "l AS (SELECT * FROM loads JOIN seqs USING (load_id)),\n"
-            "pairs AS (SELECT coalesce(c.seq, p.seq + 1) AS seq, c.product_id IS NOT NULL AS cur, "
+            "pairs AS (SELECT coalesce(c.seq, p.seq + 1) AS seq, coalesce(c.product_id, p.product_id) AS pid, c.product_id IS NOT NULL AS cur, "
             "p.product_id IS NOT NULL AS prev, "
             "c.product_name IS NOT DISTINCT FROM p.product_name AND c.category IS NOT DISTINCT FROM p.category AND "
             "c.brand IS NOT DISTINCT FROM p.brand AND c.base_price IS NOT DISTINCT FROM p.base_price AND "
             "c.is_active IS NOT DISTINCT FROM p.is_active AND c.catalog_updated_at IS NOT DISTINCT FROM "
             "p.catalog_updated_at AS same, c.catalog_updated_at > p.catalog_updated_at AS newer "
-            "FROM l c FULL OUTER JOIN l p ON c.seq = p.seq + 1 AND c.product_id = p.product_id)\n"
+            "FROM l c FULL OUTER JOIN l p ON c.seq = p.seq + 1 AND c.product_id = p.product_id),\n"
+            "ids AS (SELECT seq, pid, bool_or(cur) AS cur, bool_or(prev) AS prev, "
+            "bool_and(coalesce(same, false)) AS same, bool_or(NOT same AND coalesce(newer, false)) AS newer "
+            "FROM pairs GROUP BY seq, pid)\n"
             "SELECT CAST(s.load_id AS BIGINT) AS load_id, "
             "CAST(count(*) FILTER (WHERE cur AND NOT prev) AS BIGINT) AS added, "
             "CAST(count(*) FILTER (WHERE prev AND NOT cur) AS BIGINT) AS removed, "
             "CAST(count(*) FILTER (WHERE cur AND prev AND NOT same) AS BIGINT) AS changed, "
             "CAST(count(*) FILTER (WHERE cur AND prev AND same) AS BIGINT) AS unchanged, "
             "CAST(count(*) FILTER (WHERE cur AND prev AND NOT same AND newer) AS BIGINT) AS newer_timestamp "
-            "FROM pairs JOIN seqs s USING (seq) WHERE seq >= 2 GROUP BY s.load_id", LOADS),
+            "FROM ids JOIN seqs s USING (seq) WHERE seq >= 2 GROUP BY s.load_id", LOADS),
         "products_snapshot": _with("SELECT * FROM products_snapshot", LOADS, SNAPSHOT),
         "snapshot_history": _with(
             "SELECT * FROM products_snapshot WHERE product_id = 'product_3' ORDER BY valid_from", LOADS, SNAPSHOT),
