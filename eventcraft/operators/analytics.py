@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventcraft.functions import exact_mean, safe_ratio, week_start
 from eventcraft.operators.marts import CATALOG_COLUMNS
+from eventcraft.operators.validation import REJECTION_REASONS
 
 _REVENUE = "decimal(20,2)"
 
@@ -176,7 +177,7 @@ def user_purchase_summary(fact_purchases: DataFrame) -> DataFrame:
 def purchase_price_vs_catalog(fact_purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog product with purchases: mean paid amount against the catalog base price.
 
-    ``catalog`` has one row per product id (see ``marts.unique_catalog``).
+    ``catalog`` has one row per product id (see ``marts.current_catalog``).
     """
     base = catalog.select("product_id", "base_price")
     priced = fact_purchases.select("product_id", "purchase_amount").join(base, "product_id")
@@ -220,6 +221,22 @@ def rejections_by_file(rejected: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def rejection_trend_daily(rejected: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Rejected rows per load date and reason, and their share of the rows loaded that day.
+
+    Every date with a load has a row for each reason, so a defect that stops shows as 0.
+    """
+    load_date = F.to_date("loaded_at").alias("load_date")
+    per_reason = rejected.groupBy(load_date, "rejection_reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    per_date = bronze.groupBy(load_date).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    reasons = F.explode(F.array(*map(F.lit, REJECTION_REASONS))).alias("rejection_reason")
+    rejected_rows = F.coalesce("rejected_rows", F.lit(0).cast("bigint"))
+    return per_date.select("*", reasons).join(per_reason, ["load_date", "rejection_reason"], "left").select(
+        "load_date", "rejection_reason", rejected_rows.alias("rejected_rows"), "loaded_rows",
+        (rejected_rows / F.col("loaded_rows")).alias("reject_share"),
+    )
+
+
 def catalog_loads(product_loads: DataFrame, products: DataFrame) -> DataFrame:
     """All catalog loads as one table: the earlier loads, then the current catalog as the newest load.
 

@@ -125,12 +125,16 @@ def gold_conversion_funnel_daily(flags: DataFrame, run_ts: dt.datetime | None =
     )
 
 
-def funnel_by_country_daily(fact_events: DataFrame) -> DataFrame:
-    """The daily funnel split by country; a user active in two countries counts in both."""
-    flags = fact_events.groupBy("event_date", "country", "user_id").agg(*_step_flags())
-    daily = flags.groupBy("event_date", "country").agg(*_funnel_counts())
+def daily_funnel_by(fact_events: DataFrame, attribute: str) -> DataFrame:
+    """The daily funnel split by ``attribute``, such as country or device.
+
+    Steps are flagged within one value, so a user active on two devices counts
+    for both.  NULL is a value of its own.
+    """
+    flags = fact_events.groupBy("event_date", attribute, "user_id").agg(*_step_flags())
+    daily = flags.groupBy("event_date", attribute).agg(*_funnel_counts())
     return daily.select(
-        "event_date", "country", "active_users", "users_viewed_product", "users_added_to_cart",
+        "event_date", attribute, "active_users", "users_viewed_product", "users_added_to_cart",
         "users_purchased", *_funnel_columns(),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcraft.functions import audit_stamp, case_flag, date_parts, exact_mean, id_number
@@ -119,21 +119,22 @@ def dim_dates(clean: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     )
 
 
-def unique_catalog(products: DataFrame) -> DataFrame:
-    """One catalog row per product id; identical repeated rows collapse.
+def current_catalog(products: DataFrame) -> DataFrame:
+    """One catalog row per product id: the newest one.
 
-    Two different rows for one id make the job fail on the executors
-    (``raise_error``), without collecting the catalog to the driver.
+    Rows of the same update time are ordered by their other attributes, so the
+    choice never depends on how the catalog is stored.
     """
-    rows = products.select(*CATALOG_COLUMNS).distinct()
-    per_key = rows.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.any_value(F.struct(*CATALOG_COLUMNS[1:])).alias("_row"),
-    )
-    conflict = F.raise_error(F.concat(F.lit("conflicting catalog rows for product_id "), F.col("product_id")))
-    # A filter, because a column would be pruned where no catalog attribute is read.
-    checked = per_key.where(F.when(F.col("_versions") > 1, conflict.cast("boolean")).otherwise(True))
-    return checked.select("product_id", *(F.col(f"_row.{c}").alias(c) for c in CATALOG_COLUMNS[1:]))
+    order = [F.col("catalog_updated_at").desc_nulls_last()]
+    order += [F.col(c).asc_nulls_last() for c in CATALOG_COLUMNS[1:-1]]
+    newest = F.row_number().over(Window.partitionBy("product_id").orderBy(*order))
+    return products.select(*CATALOG_COLUMNS, newest.alias("_rank")).where("_rank = 1").drop("_rank")
+
+
+def catalog_conflicts(products: DataFrame) -> DataFrame:
+    """Product ids that have several different catalog rows, with the number of those rows."""
+    rows = products.select(*CATALOG_COLUMNS).distinct().groupBy("product_id")
+    return rows.agg(F.count(F.lit(1)).alias("catalog_rows")).where("catalog_rows > 1")
 
 
 def product_activity(clean: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def dim_products(clean: DataFrame, products: DataFrame, run_ts: dt.datetime | No
     in the catalog; both sides are aggregated to one row per product first.
     """
     activity = product_activity(clean)
-    catalog = unique_catalog(products).withColumn("_in_catalog", F.lit(True))
+    catalog = current_catalog(products).withColumn("_in_catalog", F.lit(True))
     joined = activity.join(catalog, on="product_id", how="full")
     zero = F.lit(0).cast("bigint")
     return joined.select(

@@ -8,6 +8,7 @@ survives.  Every bronze row ends up in exactly one of the two outputs.
 from __future__ import annotations
 
 import datetime as dt
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -149,3 +150,25 @@ def silver_events_rejected(validated: DataFrame, run_ts: dt.datetime | None = No
     return validated.where(F.col("rejection_reason").isNotNull()).select(
         *RANKED_COLUMNS, "rejection_reason", audit_stamp(run_ts).alias("rejected_at")
     )
+
+
+_UPPER, _LOWER = string.ascii_uppercase, string.ascii_lowercase
+
+
+def recover_rejected_events(rejected: DataFrame, clean: DataFrame) -> DataFrame:
+    """Rejected events that are valid once case and padding of their type, device and country are repaired.
+
+    One row per event id without a clean row: its newest copy that is valid
+    after the repair.  That includes valid older copies behind an invalid
+    newest one.  ``rejection_reason`` tells why the row had been rejected.
+    """
+    repaired = rejected.withColumns({
+        "event_type": F.translate(F.trim("event_type"), _UPPER, _LOWER),
+        "device": F.translate(F.trim("device"), _UPPER, _LOWER),
+        "country": F.translate(F.trim("country"), _LOWER, _UPPER),
+    })
+    sound = repaired.where(first_failing_rule(row_rules()).isNull()).join(clean.select("event_id"), "event_id", "left_anti")
+    newest = F.row_number().over(Window.partitionBy("event_id").orderBy("row_num"))
+    price = F.when(F.col("event_type") == "purchase", F.col("price"))
+    kept = [c for c in BRONZE_COLUMNS if c != "bronze_created_at"]
+    return sound.withColumn("_copy", newest).where("_copy = 1").withColumn("price", price).select(*kept, "rejection_reason")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcraft.operators import analytics, approx, faults, incremental, profiling, quality, validation
+from eventcraft.operators import analytics, approx, faults, incremental, profiling, purchases, quality, validation
 from eventcraft.operators import bronze as bronze_ops
 from eventcraft.operators import gold as gold_ops
 from eventcraft.operators import marts as marts_ops
@@ -134,8 +134,11 @@ def dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension; ids with differing catalog rows are listed in seeds.catalog_conflicts."""
     models = _models(spark, tables_dir, with_catalog=True)
-    return _publish(spark, "dim_products", models.dim_products, "marts", "dim_products")
+    wh = _warehouse(spark, "dim_products")
+    wh.publish(marts_ops.catalog_conflicts(models.products), "seeds", "catalog_conflicts")
+    return wh.publish(models.dim_products, "marts", "dim_products")
 
 
 def gold_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +174,11 @@ def revenue_by_country_all_activity(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def funnel_by_country_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_ops.funnel_by_country_daily(_models(spark, tables_dir).fact_events)
+    return gold_ops.daily_funnel_by(_models(spark, tables_dir).fact_events, "country")
+
+
+def funnel_by_device_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold_ops.daily_funnel_by(_models(spark, tables_dir).fact_events, "device")
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,6 +233,18 @@ def rejections_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rejections_by_file(models.rejected, models.bronze)
 
 
+def rejection_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    models = _models(spark, tables_dir)
+    return analytics.rejection_trend_daily(models.rejected, models.bronze)
+
+
+def recover_rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the events that a repair of case and padding makes valid, beside the unchanged rejected table."""
+    clean, rejected = _silver(spark, tables_dir)
+    recovered = validation.recover_rejected_events(rejected, clean)
+    return _publish(spark, "recovered", recovered, "silver", "silver_events_recovered")
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.late_arrival_report(_models(spark, tables_dir).clean)
 
@@ -258,7 +277,7 @@ def snapshot_history(spark: SparkSession, tables_dir: str, product_id: str = "pr
 
 def purchase_price_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _models(spark, tables_dir, with_catalog=True)
-    return analytics.purchase_price_vs_catalog(models.fact_purchases, marts_ops.unique_catalog(models.products))
+    return analytics.purchase_price_vs_catalog(models.fact_purchases, marts_ops.current_catalog(models.products))
 
 
 def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,6 +285,24 @@ def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_products_by_category(models.fact_purchases, models.dim_products)
 
 
+def purchases_with_catalog_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases with the price and attributes their product had when it was bought."""
+    history = incremental.snapshot_from_loads(_loads(spark, tables_dir))
+    return purchases.purchases_with_catalog_as_of(_models(spark, tables_dir).fact_purchases, history)
+
+
+# ---------------------------------------------------------------- purchases
+
+
+def revenue_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    touches = purchases.campaign_touches(_raw(spark, tables_dir))
+    return purchases.revenue_by_campaign(_models(spark, tables_dir).fact_purchases, touches)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchases.products_bought_together(_models(spark, tables_dir).fact_purchases)
+
+
 # ---------------------------------------------------------------- activity reports
 
 

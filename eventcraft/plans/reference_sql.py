@@ -131,7 +131,9 @@ def _pipeline(body: str, source: str = "raw_events") -> str:
 
 CATALOG = """
 catalog AS (
-  SELECT DISTINCT product_id, product_name, category, brand, base_price, is_active, catalog_updated_at FROM products
+  SELECT product_id, product_name, category, brand, base_price, is_active, catalog_updated_at FROM products
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY catalog_updated_at DESC NULLS LAST,
+    product_name NULLS LAST, category NULLS LAST, brand NULLS LAST, base_price NULLS LAST, is_active NULLS LAST) = 1
 )"""
 
 GOLD_DAILY = f"""
@@ -206,6 +208,72 @@ _FUNNEL_COUNTS = (
     "CAST(sum(added_to_cart) AS BIGINT) AS users_added_to_cart, CAST(sum(purchased) AS BIGINT) AS users_purchased"
 )
 
+
+def _funnel_by(attribute: str) -> str:
+    return f"""
+,flags AS (
+  SELECT event_date, {attribute}, user_id, max(CASE WHEN is_product_view THEN 1 ELSE 0 END) AS viewed_product,
+    max(CASE WHEN is_add_to_cart THEN 1 ELSE 0 END) AS added_to_cart,
+    max(CASE WHEN is_purchase THEN 1 ELSE 0 END) AS purchased
+  FROM fact_events GROUP BY ALL
+),
+f AS (SELECT event_date, {attribute}, {_FUNNEL_COUNTS} FROM flags GROUP BY event_date, {attribute})
+SELECT event_date, {attribute}, active_users, users_viewed_product, users_added_to_cart, users_purchased,
+  {_funnel_rates()} FROM f"""
+
+
+REJECTION_TREND = """
+SELECT load_date, rejection_reason, count(r.reason) AS rejected_rows, loaded_rows, count(r.reason) / loaded_rows AS reject_share
+FROM (SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS loaded_rows FROM bronze GROUP BY ALL) d
+CROSS JOIN (SELECT unnest(['missing_event_id', 'missing_user_id', 'missing_session_id', 'missing_event_type',
+  'missing_event_timestamp', 'invalid_event_type', 'invalid_device', 'invalid_country', 'purchase_missing_price',
+  'purchase_invalid_price', 'product_event_missing_product_id', 'duplicate_event_id']) AS rejection_reason) x
+LEFT JOIN (SELECT CAST(loaded_at AS DATE) AS day, rejection_reason AS reason FROM rejected) r
+  ON r.day = load_date AND r.reason = rejection_reason
+GROUP BY load_date, rejection_reason, loaded_rows"""
+
+PURCHASES_AS_OF = """
+SELECT f.purchase_event_id, f.user_id, f.product_id, f.event_date, f.purchase_timestamp, f.purchase_amount,
+  s.product_name, s.category, s.brand, s.base_price, s.is_active, s.valid_from, s.valid_to
+FROM fact_purchases f ASOF LEFT JOIN products_snapshot s
+  ON f.product_id = s.product_id AND f.purchase_timestamp >= s.valid_from"""
+
+CAMPAIGN_REVENUE = f"""
+,touches AS (
+  SELECT user_id, touched_at, max(campaign) AS campaign FROM (
+    SELECT json_extract_string(raw_event, '$.user_id') AS user_id, json_extract_string(raw_event, '$.props.campaign') AS campaign,
+      CASE WHEN regexp_full_match(json_extract_string(raw_event, '$.event_timestamp'), '{_TS_TEXT}')
+        THEN TRY_CAST(replace(json_extract_string(raw_event, '$.event_timestamp'), 'T', ' ') AS TIMESTAMP) END AS touched_at
+    FROM (SELECT CASE WHEN json_valid(raw_event) THEN raw_event END AS raw_event FROM raw_events)
+    WHERE json_type(raw_event, '$.props.campaign') = 'VARCHAR')
+  WHERE user_id IS NOT NULL AND touched_at IS NOT NULL GROUP BY user_id, touched_at
+)
+SELECT t.campaign, count(*) AS purchases, count(DISTINCT f.user_id) AS buyers,
+  CAST(sum(f.purchase_amount) AS DECIMAL(20,2)) AS revenue
+FROM fact_purchases f ASOF LEFT JOIN touches t ON f.user_id = t.user_id AND f.purchase_timestamp >= t.touched_at
+GROUP BY t.campaign"""
+
+BOUGHT_TOGETHER = """
+,bought AS (SELECT DISTINCT user_id, product_id FROM fact_purchases),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS buyers_both, x.n AS buyers_a, y.n AS buyers_b,
+  count(*) * (SELECT count(DISTINCT user_id) FROM bought) / CAST(x.n * y.n AS DOUBLE) AS lift
+FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id < b.product_id
+JOIN buyers x ON x.product_id = a.product_id JOIN buyers y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id, x.n, y.n"""
+
+RECOVERED = f"""
+,repaired AS (
+  SELECT * REPLACE (lower(trim(event_type, ' ')) AS event_type, lower(trim(device, ' ')) AS device,
+    upper(trim(country, ' ')) AS country) FROM rejected
+),
+sound AS (
+  SELECT * FROM repaired WHERE CASE {ROW_RULES} END IS NULL AND event_id NOT IN (SELECT event_id FROM clean)
+)
+SELECT event_id, user_id, session_id, event_type, event_timestamp, event_date, country, device, product_id,
+  CASE WHEN event_type = 'purchase' THEN price END AS price, source_filename, loaded_at, rejection_reason
+FROM sound QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY row_num) = 1"""
+
 DIM_USERS = f"""
 latest AS (
   SELECT user_id, event_id, event_timestamp, country, device FROM (
@@ -318,6 +386,11 @@ def reference_sql() -> dict[str, str]:
             "CAST(f.n AS BIGINT) AS file_rows, CAST(r.n AS DOUBLE) / f.n AS reject_share FROM "
             "(SELECT source_filename, rejection_reason, count(*) AS n FROM rejected GROUP BY ALL) r JOIN "
             "(SELECT source_filename, count(*) AS n FROM bronze GROUP BY ALL) f USING (source_filename)"),
+        "rejection_trend_daily": p(REJECTION_TREND),
+        "recover_rejected_events": p(RECOVERED),
+        "purchases_with_catalog_as_of": p("," + LOADS + "," + SNAPSHOT + PURCHASES_AS_OF),
+        "revenue_by_campaign": p(CAMPAIGN_REVENUE),
+        "products_bought_together": p(BOUGHT_TOGETHER),
         "latest_user_event": p(
             "SELECT user_id, event_id, event_timestamp, country, device FROM ("
             "SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_timestamp DESC, event_id DESC) AS rn "
@@ -341,14 +414,8 @@ def reference_sql() -> dict[str, str]:
             "," + FLAGS + f",\nf AS (SELECT event_date, {_FUNNEL_COUNTS} FROM user_daily_flags GROUP BY event_date)\n"
             f"SELECT event_date, active_users, users_viewed_product, users_added_to_cart, users_purchased, "
             f"{_funnel_rates()}, {RUN_TS} AS gold_created_at FROM f"),
-        "funnel_by_country_daily": p(
-            ",\nflags AS (SELECT event_date, country, user_id, "
-            "max(CASE WHEN is_product_view THEN 1 ELSE 0 END) AS viewed_product, "
-            "max(CASE WHEN is_add_to_cart THEN 1 ELSE 0 END) AS added_to_cart, "
-            "max(CASE WHEN is_purchase THEN 1 ELSE 0 END) AS purchased FROM fact_events GROUP BY ALL),\n"
-            f"f AS (SELECT event_date, country, {_FUNNEL_COUNTS} FROM flags GROUP BY event_date, country)\n"
-            "SELECT event_date, country, active_users, users_viewed_product, users_added_to_cart, users_purchased, "
-            f"{_funnel_rates()} FROM f"),
+        "funnel_by_country_daily": p(_funnel_by("country")),
+        "funnel_by_device_daily": p(_funnel_by("device")),
         "daily_metrics_single_pass": p("," + single_pass() + "\nSELECT * FROM daily_metrics_single_pass"),
         "revenue_by_country_all_activity": p(
             ",\nrc AS (SELECT event_date, country, count(*) FILTER (WHERE event_type = 'purchase') AS n, "

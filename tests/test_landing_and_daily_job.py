@@ -100,9 +100,10 @@ def test_strict_texts_and_numbers(spark):
 def test_catalog_conflicts_and_changes(spark):
     row = ("product_1", "Cup", "home", "x", None, True, AS_OF)
     other = ("product_1", "Cup", "Home", "x", None, True, AS_OF)
-    assert marts.unique_catalog(spark.createDataFrame([row, row], CATALOG)).select("product_id").count() == 1
-    with pytest.raises(Exception, match="conflicting catalog rows"):
-        marts.unique_catalog(spark.createDataFrame([row, other], CATALOG)).select("product_id").collect()
+    catalog = spark.createDataFrame([row, row, other], CATALOG)
+    assert [r["category"] for r in marts.current_catalog(catalog).collect()] == ["Home"]
+    assert [tuple(r) for r in marts.catalog_conflicts(catalog).collect()] == [("product_1", 2)]
+    assert marts.catalog_conflicts(spark.createDataFrame([row, row], CATALOG)).isEmpty()
     loads = spark.createDataFrame([(1, *row), (2, *row), (2, *other)], "load_id long, " + CATALOG)
     changes = analytics.catalog_changes_by_load(loads).first()
     assert (changes["added"], changes["removed"], changes["changed"], changes["unchanged"]) == (0, 0, 1, 0)

@@ -71,7 +71,7 @@ def test_latest_attributes_are_not_filled_from_older_events(spark):
     assert row["latest_device"] is None and row["devices_count"] == 1 and row["total_events"] == 2
 
 
-def test_catalog_only_product_and_conflicts(spark):
+def test_catalog_only_product_and_newest_row(spark):
     products = spark.createDataFrame(
         [("product_9", "Lamp", "home", "Acme", Decimal("10.00"), True, dt.datetime(2026, 1, 1))] * 2,
         "product_id string, product_name string, category string, brand string, base_price decimal(10,2), "
@@ -81,13 +81,8 @@ def test_catalog_only_product_and_conflicts(spark):
     assert rows["product_9"]["total_product_events"] == 0 and rows["product_9"]["first_seen_at"] is None
     assert rows["product_9"]["missing_from_catalog"] is False
     assert rows["product_1"]["missing_from_catalog"] is True
-    conflicting = products.unionByName(products.withColumn("brand", F.lit("Other")))
-    try:
-        marts.unique_catalog(conflicting).collect()
-    except Exception as err:
-        assert "conflicting catalog rows" in str(err)
-    else:
-        raise AssertionError("conflicting catalog rows must fail")
+    newer = products.withColumns({"brand": F.lit("Other"), "catalog_updated_at": F.lit(dt.datetime(2026, 2, 1)).cast("timestamp_ntz")})
+    assert [r["brand"] for r in marts.current_catalog(products.unionByName(newer)).collect()] == ["Other"]
 
 
 def test_script_and_model_forms_agree(spark):
