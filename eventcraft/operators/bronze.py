@@ -7,6 +7,7 @@ validation layer decides what to do with the row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,3 +104,21 @@ def filter_new_rows(
     if target is None:
         return source
     return source.where(F.col(col) > newest_value(target, col, floor))
+
+
+def without_users(raw: DataFrame, user_ids: Sequence[str]) -> DataFrame:
+    """Raw rows without the events of the given users.
+
+    An array payload loses the objects of these users, and its row goes when
+    nothing is left of it.  All other rows keep their text.
+    """
+    payload = parse_payload("raw_event")
+
+    def erased(value: Column) -> Column:
+        return F.coalesce(json_field(value, "user_id").isin(*user_ids), F.lit(False))
+
+    events = F.try_variant_get(payload, "$", "array<variant>")
+    kept = F.filter(events, lambda event: ~erased(event))
+    shrunk = F.coalesce(F.size(kept) < F.size(events), F.lit(False))
+    rest = F.when(shrunk, F.when(F.size(kept) > 0, F.to_json(kept))).otherwise(F.col("raw_event"))
+    return raw.where(~erased(payload)).withColumn("raw_event", rest).where(F.col("raw_event").isNotNull())

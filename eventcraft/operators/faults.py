@@ -1,10 +1,9 @@
 """Fault injection: turn a share of valid events into labelled bad events.
 
 Used to exercise validation at scale.  Whether a row is faulted, and with
-which defect, is a seeded hash of its key, so the choice is deterministic,
-independent of partitioning and needs no shuffle.  Only the duplicate defect
-needs another row: it borrows the id of the previous row (by key order)
-within the same hash bucket, so the lookup stays inside one bucket.
+which defect, is a seeded hash of its key, so the choice is deterministic and
+independent of partitioning.  Only duplicates need another row, whose id they
+take; a small sample of untouched rows lends these ids.
 """
 
 from __future__ import annotations
@@ -31,9 +30,12 @@ INVALID_EVENT_TYPE = "product_clicked"
 INVALID_DEVICE = "smart_tv"
 INVALID_COUNTRY = "XX"
 INVALID_PRICE = -10.00
+# Price of a purchase made from an event that had none.
+VALID_PRICE = 10.00
 
 _HASH_RANGE = 1 << 30
-_DUPLICATE_BUCKETS = 4096
+# Lending rows per duplicate, so that nearly every duplicate finds one in its bucket.
+_LENDERS = 8
 
 
 def _unit_hash(seed: int, salt: str, *cols) -> F.Column:
@@ -42,27 +44,39 @@ def _unit_hash(seed: int, salt: str, *cols) -> F.Column:
     return F.pmod(h, F.lit(_HASH_RANGE)).cast("double") / _HASH_RANGE
 
 
+def _with_lenders(tagged: DataFrame, row_key: list, rate: float, seed: int, key: str) -> DataFrame:
+    """Add ``_lender`` to duplicates: id and times of an untouched row.
+
+    There are as many buckets as duplicates, and each has one lender at most.
+    Only the duplicates and the sampled lenders are shuffled.
+    """
+    is_duplicate = F.col("fault_type").eqNullSafe("duplicate_event_id")
+    duplicates = tagged.where(is_duplicate)
+    buckets = duplicates.select(F.greatest(F.count(F.lit(1)), F.lit(1))).scalar()
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), *row_key), buckets)
+    lends = _unit_hash(seed, "lend", *row_key) < _LENDERS * rate / len(FAULT_TYPES)
+    lenders = (
+        tagged.where(F.col("fault_type").isNull() & lends).withColumn("_bucket", bucket)
+        .groupBy("_bucket").agg(F.max(F.struct(key, "loaded_at", "event_timestamp")).alias("_lender"))
+    )
+    lent = duplicates.withColumn("_bucket", bucket).join(lenders, "_bucket", "left").drop("_bucket")
+    return tagged.where(~is_duplicate).unionByName(lent, allowMissingColumns=True)
+
+
 def inject_faults(events: DataFrame, rate: float = 0.02, seed: int = 42, key: str = "event_id") -> DataFrame:
-    """Give a ``rate`` share of rows one of nine defects, labelled in ``fault_type`` (NULL when untouched).
+    """Give a ``rate`` share of valid rows one of nine defects, labelled in ``fault_type`` (NULL when untouched).
 
-    Rows are picked by a seeded hash of ``key``.  A duplicate takes the id of
-    the preceding row in its hash bucket; with no preceding row it becomes a
-    missing id instead.
+    Validation rejects each labelled row for the reason in its label.  A
+    duplicate becomes an earlier copy of an untouched event: same id and load,
+    one second older.  Without an event to copy it loses its id instead.
     """
     row_key = [F.col(key), F.col("event_timestamp"), F.col("user_id")]
     picked = _unit_hash(seed, "pick", *row_key) < rate
     choice = F.floor(_unit_hash(seed, "type", *row_key) * len(FAULT_TYPES)).cast("int")
     fault = F.when(picked, F.element_at(F.array(*map(F.lit, FAULT_TYPES)), choice + 1))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), *row_key), F.lit(_DUPLICATE_BUCKETS))
-
-    tagged = events.withColumn("fault_type", fault).withColumn("_bucket", bucket)
-    previous = F.lag(key).over(Window.partitionBy("_bucket").orderBy(*row_key))
-    tagged = tagged.withColumn("_previous_id", previous)
-    tagged = tagged.withColumn(
-        "fault_type",
-        F.when((F.col("fault_type") == "duplicate_event_id") & F.col("_previous_id").isNull(), "missing_event_id")
-        .otherwise(F.col("fault_type")),
-    )
+    tagged = _with_lenders(events.withColumn("fault_type", fault), row_key, rate, seed, key)
+    alone = (F.col("fault_type") == "duplicate_event_id") & F.col("_lender").isNull()
+    tagged = tagged.withColumn("fault_type", F.when(alone, "missing_event_id").otherwise(F.col("fault_type")))
 
     ft = F.col("fault_type")
     product_type = F.element_at(
@@ -76,9 +90,15 @@ def inject_faults(events: DataFrame, rate: float = 0.02, seed: int = 42, key: st
         .when(ft == "product_event_missing_product_id", product_type)
         .otherwise(F.col("event_type"))
     )
+    is_copy = ft == "duplicate_event_id"
+    event_timestamp = F.when(is_copy, F.col("_lender.event_timestamp") - F.expr("INTERVAL 1 SECOND")).otherwise(
+        F.col("event_timestamp"))
     changed = {
+        "event_timestamp": event_timestamp,
+        "event_date": F.to_date(event_timestamp),
+        "loaded_at": F.when(is_copy, F.col("_lender.loaded_at")).otherwise(F.col("loaded_at")),
         "event_id": F.when(ft == "missing_event_id", F.lit(None).cast("string"))
-        .when(ft == "duplicate_event_id", F.col("_previous_id"))
+        .when(ft == "duplicate_event_id", F.col(f"_lender.{key}"))
         .otherwise(F.col("event_id")),
         "user_id": F.when(ft == "missing_user_id", F.lit(None).cast("string")).otherwise(F.col("user_id")),
         "event_type": event_type,
@@ -89,7 +109,8 @@ def inject_faults(events: DataFrame, rate: float = 0.02, seed: int = 42, key: st
         .otherwise(F.col("product_id")),
         "price": F.when(ft == "purchase_missing_price", F.lit(None))
         .when(ft == "purchase_invalid_price", F.lit(INVALID_PRICE))
-        .when((ft == "product_event_missing_product_id") & (event_type != "purchase"), F.lit(None))
+        .when(ft == "product_event_missing_product_id",
+              F.when(event_type == "purchase", F.coalesce("price", F.lit(VALID_PRICE))))
         .otherwise(F.col("price"))
         .cast(price_is_decimal),
     }

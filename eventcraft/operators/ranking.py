@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POSITION_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
-MAX_HOT_KEYS = 10_000
+# A group with a smaller share of the rows than this is left to one task, so there are at most 100,000 hot keys.
+HOT_SHARE = 1e-5
 
 
 def find_hot_keys(
@@ -26,23 +27,22 @@ def find_hot_keys(
     sample_fraction: float = 0.01,
     seed: int = 17,
 ) -> DataFrame:
-    """Non-null keys estimated, from a row sample, to hold ``hot_rows`` rows or more.
+    """Non-null keys estimated, from a row sample, to hold ``hot_rows`` rows and ``HOT_SHARE`` of all rows.
 
     Only routing depends on this estimate, never the result: a missed hot
-    key is still numbered exactly by the window path.  At most
-    ``MAX_HOT_KEYS`` keys are returned, which bounds the broadcast.
+    key is still numbered exactly by the window path.  The share bounds the
+    number of keys returned, and so the broadcast.
     """
     fraction = min(1.0, max(sample_fraction, 0.0))
     sampled = df.where(F.col(key).isNotNull()).select(key)
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=seed)
-    threshold = max(1, int(hot_rows * fraction))
+    share = sampled.select(F.count(F.lit(1)) * HOT_SHARE).scalar()
+    threshold = F.greatest(F.lit(max(1.0, hot_rows * fraction)), share)
     return (
         sampled.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_sampled"))
         .where(F.col("_sampled") >= threshold)
-        .orderBy(F.desc("_sampled"), key)
-        .limit(MAX_HOT_KEYS)
         .select(key)
     )
 

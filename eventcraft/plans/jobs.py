@@ -7,17 +7,22 @@ left to whatever orchestrator calls them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcraft.operators import bronze as bronze_ops
-from eventcraft.operators import gold, incremental, quality, validation
+from eventcraft.operators import gold, incremental, marts, quality, validation
 from eventcraft.plans.models import EventModels
 from eventcraft.sources import landing as landing_io
 from eventcraft.sources.warehouse import Warehouse
 
+MARTS = ("dim_users", "dim_products", "dim_dates", "fact_events", "fact_purchases")
+GOLD = ("gold_daily_metrics", "gold_events_by_type_daily", "gold_revenue_by_country_daily",
+        "gold_conversion_funnel_daily")
+
 
 class StaleSourceError(RuntimeError):
     """The newest raw load is too old; the build stops before the models."""
@@ -67,21 +72,25 @@ def run_incremental(
 
     if landing is not None:
         state = wh.location("raw", "landing_state")
-        earlier = landing_io.read_raw_folder(spark, f"{state}/rows").select("loaded_at")
+        rows = wh.stored_at("raw", "raw_events") if wh.exists("raw", "raw_events") else f"{state}/rows"
+        earlier = landing_io.read_raw_folder(spark, rows).select("loaded_at")
         if raw is not None:
             earlier = earlier.unionAll(raw.select("loaded_at"))
         newest = earlier.agg(F.max("loaded_at")).first()[0]
         # Always after all loads so far, so that bronze takes late files too.
         loaded_at = max(as_of, newest + dt.timedelta(microseconds=1)) if newest else as_of
         result.failed_loads = landing_io.load_raw(
-            spark, landing, f"{state}/rows", f"{state}/checkpoint", f"{state}/failures", loaded_at
+            spark, landing, rows, f"{state}/checkpoint", f"{state}/failures", loaded_at
         )
-        loaded = landing_io.read_raw_folder(spark, f"{state}/rows")
+        loaded = landing_io.read_raw_folder(spark, rows)
+        if not loaded.isEmpty():
+            wh.point("raw", "raw_events", rows)
         raw = loaded if raw is None else raw.unionByName(loaded)
     if raw is None:
         raise ValueError("no raw table: pass raw rows or a landing folder")
 
     wh.publish(catalog, "seeds", "products")
+    wh.publish(marts.catalog_conflicts(catalog), "seeds", "catalog_conflicts")
     products = wh.table("seeds", "products")
     history = wh.table("snapshots", "products_snapshot") if wh.exists("snapshots", "products_snapshot") else None
     wh.publish(incremental.snapshot_scd2(history, products), "snapshots", "products_snapshot")
@@ -98,32 +107,70 @@ def run_incremental(
         merged = incremental.merge_upsert(target, new_rows, "event_id", on_ambiguous="latest")
         wh.publish(merged, "bronze", "bronze_events")
 
+    publish_models(wh, products, run_ts)
+
+    # One row per declared check (a fixed, small number), evaluated once.
+    checks = quality.quality_report(published_tables(wh, raw))
+    rows = checks.collect()
+    result.checks = spark.createDataFrame(rows, checks.schema)
+    result.failed_checks = [r.asDict() for r in rows if r["status"] != "pass"]
+    wh.remove_replaced()
+    return result
+
+
+def erase_users(
+    spark: SparkSession, wh: Warehouse, user_ids: Sequence[str], run_ts: dt.datetime
+) -> DataFrame:
+    """Erase users from the raw table and rebuild all that was made from it; row counts before and after.
+
+    Bronze is typed anew from the remaining raw rows, so another user's copy of
+    an event id may become clean.  Replaced versions written by ``wh`` are
+    deleted; versions and loader files of earlier processes stay in the
+    warehouse folder until its owner deletes them.  Set ``spark.cleaner.referenceTracking.cleanCheckpoints`` to true, so
+    that Spark deletes its checkpoints of ranked rows too.
+    """
+    before = _row_counts(wh)
+    raw = wh.table("raw", "raw_events")
+    by_batch = [c for c in raw.columns if c == "batch_id"]  # the loader adds its batches beside the kept ones
+    wh.publish(bronze_ops.without_users(raw, user_ids), "raw", "raw_events", partition_by=by_batch)
+    publish_from_raw(wh, run_ts)
+    after = _row_counts(wh)
+    wh.remove_replaced()
+    return spark.createDataFrame(
+        [(name, before[name], after[name]) for name in before], "table_name string, rows_before bigint, rows_after bigint")
+
+
+def publish_from_raw(wh: Warehouse, run_ts: dt.datetime) -> None:
+    """Type the whole raw table into bronze, then publish silver, marts and gold."""
+    wh.publish(bronze_ops.bronze_events(wh.table("raw", "raw_events"), run_ts), "bronze", "bronze_events")
+    publish_models(wh, wh.table("seeds", "products"), run_ts)
+
+
+def publish_models(wh: Warehouse, products: DataFrame, run_ts: dt.datetime) -> None:
+    """Silver, marts and gold, each built from the published tables before it."""
     models = EventModels(wh.table("bronze", "bronze_events"), products=products, run_ts=run_ts)
     _publish_silver(wh, models)
     models.use(clean=wh.table("silver", "silver_events_clean"))
-    for name in ("fact_events", "fact_purchases", "dim_users", "dim_products", "dim_dates"):
+    for name in MARTS:
         by_date = ["event_date"] if name.startswith("fact_") else []
         wh.publish(getattr(models, name), "marts", name, partition_by=by_date)
     models.use(fact_events=wh.table("marts", "fact_events"), fact_purchases=wh.table("marts", "fact_purchases"))
-    for name in ("gold_daily_metrics", "gold_events_by_type_daily", "gold_revenue_by_country_daily",
-                 "gold_conversion_funnel_daily"):
+    for name in GOLD:
         wh.publish(getattr(models, name), "gold", name)
 
-    # One row per declared check (a fixed, small number), evaluated once.
-    checks = quality.quality_report(published_tables(wh, raw))
-    rows = checks.collect()
-    result.checks = spark.createDataFrame(rows, checks.schema)
-    result.failed_checks = [r.asDict() for r in rows if r["status"] != "pass"]
-    return result
+
+def _row_counts(wh: Warehouse) -> dict[str, int]:
+    tables = {"raw_events": "raw", "bronze_events": "bronze", "silver_events_clean": "silver",
+              "silver_events_rejected": "silver"} | dict.fromkeys(MARTS, "marts") | dict.fromkeys(GOLD, "gold")
+    return {name: wh.table(layer, name).count() for name, layer in tables.items()}
 
 
 def published_tables(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
     """The tables the quality suite reads, as published."""
     names = {
         "silver": ("silver_events_clean", "silver_events_rejected"),
-        "marts": ("dim_users", "dim_products", "dim_dates", "fact_events", "fact_purchases"),
-        "gold": ("gold_daily_metrics", "gold_events_by_type_daily", "gold_revenue_by_country_daily",
-                 "gold_conversion_funnel_daily"),
+        "marts": MARTS,
+        "gold": GOLD,
     }
     tables = {"raw_events": raw}
     for layer, tables_in_layer in names.items():

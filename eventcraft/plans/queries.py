@@ -8,6 +8,7 @@ shared folder and return the published table read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -475,18 +476,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- end-to-end jobs
 
 
-def run_incremental(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Three daily runs (loads before ``split``, all loads, nothing new); the final daily metrics."""
-    raw = _raw(spark, tables_dir)
-    products = read_input(spark, tables_dir, "products")
-    wh = _warehouse(spark, "run_incremental")
-    empty_landing = run_folder(spark, "landing")
-    spark.createDataFrame([], "value string").write.text(empty_landing)  # a landing folder with no staged file
-    for visible in (raw.where(F.col("loaded_at") < F.lit(split)), raw, raw):
-        newest = visible.select(F.max("loaded_at")).first()[0]
-        as_of = (newest or split) + dt.timedelta(hours=1)
-        jobs.run_incremental(spark, wh, visible, products, DEFAULT_RUN_TS, as_of, landing=empty_landing)
-    return wh.table("gold", "gold_daily_metrics")
+def erase_users(spark: SparkSession, tables_dir: str, user_ids: Sequence[str] = ("user_2", "user_3")) -> DataFrame:
+    """Build every table, erase the given users from all of them, and return the row counts before and after."""
+    wh = _warehouse(spark, "erase_users")
+    wh.publish(_raw(spark, tables_dir), "raw", "raw_events")
+    wh.publish(read_input(spark, tables_dir, "products"), "seeds", "products")
+    jobs.publish_from_raw(wh, DEFAULT_RUN_TS)
+    return jobs.erase_users(spark, wh, user_ids, DEFAULT_RUN_TS)
 
 
 def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

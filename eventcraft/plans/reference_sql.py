@@ -634,17 +634,10 @@ def _incremental_sql() -> dict[str, str]:
         "OR coalesce(b.total_revenue, 0) <> coalesce(a.total_revenue, 0)",
         before_after, before, before_single, silver_from(), single_pass(),
     )
-    incremental_gold = _with(
-        "SELECT * FROM gold_daily_metrics",
-        split_bronze + merge,
-        silver_from("merged"),
-        GOLD_DAILY,
-    )
     return {
         "filter_new_loads": _with(f"SELECT {BRONZE_COLUMNS} FROM new_rows", split_bronze),
         "merge_bronze_batch": _with("SELECT * FROM merged", split_bronze + merge),
         "replay_bronze_by_load": _with("SELECT * FROM replayed", replay),
         "run_full_refresh": full_pipeline,
-        "run_incremental": incremental_gold,
         "restated_days": restated,
     }

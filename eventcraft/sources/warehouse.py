@@ -4,8 +4,8 @@ Each layer is a catalog database and each table a Parquet table in it.
 Publishing writes the new contents to a fresh folder first and repoints the
 table only after that write succeeded, so readers never see a half-written
 table and a table can be rebuilt from a query that reads it (which Spark
-forbids for an in-place overwrite).  Folders of replaced versions are kept
-until a retention job removes them.
+forbids for an in-place overwrite).  Replaced versions stay readable until
+``remove_replaced`` deletes those that the same ``Warehouse`` object wrote.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._written: dict[str, list[str]] = {}  # table name -> version folders written by this object
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -59,6 +60,11 @@ class Warehouse:
     def location(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def stored_at(self, layer: str, table: str) -> str:
+        """The folder that holds the current version of a table."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
+        return details.where("col_name = 'Location'").first()["data_type"]
+
     def publish(
         self,
         df: DataFrame,
@@ -77,19 +83,26 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._point(layer, table, path)
+        self.point(layer, table, path)
+        self._written.setdefault(self.name(layer, table), []).append(path)
         return self.table(layer, table).select(*df.columns)
 
-    def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Append ``df`` to ``layer.table`` (created on first use) as a new file set."""
-        self.ensure_layers([layer])
-        if not self.exists(layer, table):
-            return self.publish(df, layer, table)
-        df.write.mode("append").insertInto(self.name(layer, table))
-        self.spark.catalog.refreshTable(self.name(layer, table))
-        return self.table(layer, table)
+    def remove_replaced(self) -> list[str]:
+        """Delete the table versions that this object wrote and has replaced since; return their folders.
 
-    def _point(self, layer: str, table: str, path: str) -> None:
+        Call it when no query reads them any more.  Versions written by other
+        processes are left alone.
+        """
+        removed = []
+        for versions in self._written.values():
+            while len(versions) > 1:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(versions.pop(0))
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                removed.append(path.toString())
+        return removed
+
+    def point(self, layer: str, table: str, path: str) -> None:
+        """Let ``layer.table`` name the Parquet files in ``path``."""
         name = self.name(layer, table)
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")

@@ -132,12 +132,19 @@ def test_loader_all_or_nothing_and_restart(spark):
     assert landing.read_day_files(spark, folder, "2026-01-21", dt.datetime(2026, 1, 22)).count() == 2
 
 
-def test_injected_faults_are_rejected(spark):
+def test_injected_faults_are_rejected_for_their_label(spark):
+    kinds = ("purchase", "view_product", "login")
     clean = EventModels(bronze.bronze_events(raw_rows(spark, [
-        event(event_id=f"e{i}", user_id=f"user_{i % 50}") for i in range(3000)]))).clean
+        event(event_id=f"e{i}", user_id=f"user_{i % 50}", event_type=kinds[i % 3], price=5 if i % 3 == 0 else None)
+        for i in range(3000)]))).clean
     faulted = faults.inject_faults(clean, rate=0.2, seed=3)
     summary = {r["fault_type"]: r["faulted_rows"] for r in faults.fault_summary(faulted).collect()}
-    assert set(summary) <= set(faults.FAULT_TYPES) and 450 < sum(summary.values()) < 750
-    revalidated = EventModels(faulted.drop("fault_type").withColumn("bronze_created_at", F.current_timestamp()))
-    bad = faulted.where("fault_type IS NOT NULL").count()
-    assert revalidated.rejected.count() >= bad - summary.get("duplicate_event_id", 0)
+    assert set(summary) == set(faults.FAULT_TYPES) and 450 < sum(summary.values()) < 750
+    assert faulted.count() == 3000
+    # The label travels through validation in a column that no rule reads.
+    labelled = faulted.withColumn("source_filename", F.coalesce("fault_type", F.lit("untouched")))
+    rejected = EventModels(labelled.drop("fault_type")).rejected
+    reasons = {(r["source_filename"], r["rejection_reason"]): r["count"]
+               for r in rejected.groupBy("source_filename", "rejection_reason").count().collect()}
+    assert reasons == {(name, name): n for name, n in summary.items()}
+

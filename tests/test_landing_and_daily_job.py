@@ -107,3 +107,38 @@ def test_catalog_conflicts_and_changes(spark):
     loads = spark.createDataFrame([(1, *row), (2, *row), (2, *other)], "load_id long, " + CATALOG)
     changes = analytics.catalog_changes_by_load(loads).first()
     assert (changes["added"], changes["removed"], changes["changed"], changes["unchanged"]) == (0, 0, 1, 0)
+
+
+def test_erased_users_stay_away_and_loading_goes_on(spark, tmp_path):
+    staged = tmp_path / "landing"
+    staged.mkdir()
+    wh = Warehouse.isolated(spark, str(tmp_path / "wh"), "erase")
+    catalog = spark.createDataFrame([("product_1", "Cup", "home", "x", None, True, AS_OF)], CATALOG)
+
+    def run():
+        jobs.run_incremental(spark, wh, None, catalog, AS_OF, AS_OF, landing=str(staged))
+        return sorted(r["event_id"] for r in wh.table("silver", "silver_events_clean").collect())
+
+    put(staged, "2026-06-14_0000", event(event_id="a"), event(event_id="b", user_id="gone"),
+        [event(user_id="gone"), event(event_id="kept")], [event(user_id="gone")], [])
+    assert run() == ["a", "b"]
+    counts = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in jobs.erase_users(spark, wh, ["gone"], AS_OF).collect()}
+    assert len(counts) == 13 and counts["raw_events"] == (5, 3) and counts["dim_users"] == (2, 1)
+    again = jobs.erase_users(spark, wh, ["gone"], AS_OF).collect()
+    assert all(r["rows_before"] == r["rows_after"] == counts[r["table_name"]][1] for r in again)
+    stored = " ".join(r["raw_event"] for r in wh.table("raw", "raw_events").collect())
+    assert "gone" not in stored and "kept" in stored
+    assert len(glob.glob(f"{tmp_path}/wh/silver/silver_events_clean/*")) == 1
+    put(staged, "2026-06-15_0000", event(event_id="c"))
+    assert run() == ["a", "c"]
+
+
+def test_later_file_days_load_later(spark, tmp_path):
+    staged = tmp_path / "landing"
+    staged.mkdir()
+    for day in ("13", "15"):
+        put(staged, f"2026-06-{day}_0000", event(event_id="same", session_id=day))
+    landing.load_raw(spark, str(staged), *[str(tmp_path / x) for x in ("rows", "log", "failures")], AS_OF)
+    raw = landing.read_raw_folder(spark, str(tmp_path / "rows"))
+    assert [r["loaded_at"] for r in raw.orderBy("loaded_at").collect()] == [AS_OF, AS_OF + dt.timedelta(microseconds=2)]
+    assert EventModels(bronze.bronze_events(raw)).clean.first()["session_id"] == "15"
