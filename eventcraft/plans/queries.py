@@ -198,21 +198,20 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental bronze
 
 
-def _split_bronze(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT):
-    raw = _raw(spark, tables_dir)
-    target = bronze_ops.bronze_events(raw.where(F.col("loaded_at") < F.lit(split)), DEFAULT_RUN_TS)
-    new_raw = bronze_ops.filter_new_rows(raw, target)
-    return target, bronze_ops.bronze_events(new_raw, DEFAULT_RUN_TS)
+def _split_loads(bronze: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows of the loads before ``split``, and those of the newer loads."""
+    target = bronze.where(F.col("loaded_at") < F.lit(split))
+    return target, bronze_ops.filter_new_rows(bronze, target)
 
 
 def filter_new_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows of the raw loads newer than the newest load already in bronze."""
-    return _split_bronze(spark, tables_dir)[1]
+    return _split_loads(_bronze(spark, tables_dir))[1]
 
 
 def merge_bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new loads upserted into the existing bronze table, published once fully written."""
-    target, source = _split_bronze(spark, tables_dir)
+    target, source = _split_loads(_bronze_table(spark, tables_dir))
     merged = incremental.merge_upsert(target, source, "event_id", on_ambiguous="latest")
     return _publish(spark, "merge_bronze_batch", merged, "bronze", "bronze_events")
 
@@ -341,9 +340,8 @@ def user_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restated_days(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
     """Event dates whose daily totals change once the loads after ``split`` arrive."""
-    raw = _raw(spark, tables_dir)
-    before = EventModels(bronze_ops.bronze_events(raw.where(F.col("loaded_at") < F.lit(split)), DEFAULT_RUN_TS))
-    after = EventModels(bronze_ops.bronze_events(raw, DEFAULT_RUN_TS))
+    bronze = _bronze_table(spark, tables_dir)
+    before, after = EventModels(bronze.where(F.col("loaded_at") < F.lit(split))), EventModels(bronze)
     return analytics.restated_days(before.daily_metrics_single_pass, after.daily_metrics_single_pass)
 
 
@@ -453,6 +451,7 @@ def check_rejected_has_reason(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _models(spark, tables_dir, with_catalog=True)
+    m.use(clean=_publish(spark, "clean", m.clean, "silver", "silver_events_clean", ["event_date"]))
     return quality.check_relationships([
         ("fact_events", m.fact_events, "user_id", "dim_users", m.dim_users, "user_id"),
         ("fact_events", m.fact_events, "event_date", "dim_dates", m.dim_dates, "event_date"),

@@ -116,7 +116,8 @@ def test_erased_users_stay_away_and_loading_goes_on(spark, tmp_path):
     catalog = spark.createDataFrame([("product_1", "Cup", "home", "x", None, True, AS_OF)], CATALOG)
 
     def run():
-        jobs.run_incremental(spark, wh, None, catalog, AS_OF, AS_OF, landing=str(staged))
+        result = jobs.run_incremental(spark, wh, None, catalog, AS_OF, AS_OF, landing=str(staged))
+        assert result.checks.count() == 55 and not result.failed_checks
         return sorted(r["event_id"] for r in wh.table("silver", "silver_events_clean").collect())
 
     put(staged, "2026-06-14_0000", event(event_id="a"), event(event_id="b", user_id="gone"),
