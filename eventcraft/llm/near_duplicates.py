@@ -12,6 +12,10 @@ shared by many texts is never expanded into all of its pairs at once:
    blocks, and only similar pairs leave the comparison.
 
 Two candidates therefore end in one group or have been compared directly.
+
+Links are counted inside the finished groups.  Jaccard distances obey the
+triangle inequality, so texts that are close enough to one text of their group
+are all similar to each other and need no comparison.
 """
 
 from __future__ import annotations
@@ -177,6 +181,60 @@ def _compared_in_blocks(grouped: DataFrame, sets: DataFrame, similarity: float)
         "links-between-groups")
 
 
+def _links_in_blocks(similarity: float):
+    """For two blocks of a group, how many similar texts of the other block each text has."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for texts in batch["texts"]:
+                nodes, asks, close = (texts.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in texts.values.field(3)]
+                common, size = _common(sets), np.array([len(x) for x in sets])
+                near = common >= similarity * (size[:, None] + size[None, :] - common)
+                near &= asks[:, None] & ~asks[None, :] & (nodes[:, None] != nodes[None, :])
+                found.append(np.stack([nodes, np.where(asks, near.sum(axis=1), near.sum(axis=0) * close)]))
+            counts = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(counts[0]), pa.array(counts[1])], ["node", "n_links"])
+    return compare
+
+
+def _count_links(links: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``n_links``, the number of similar texts in its group, for every ``node`` that has any.
+
+    The hub of a group is the text with most of the known ``links``.  Texts
+    within half the allowed distance of it are similar to each other, so they
+    are only counted.  Each of the others is compared with its whole group, in
+    blocks.
+    """
+    known = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
+    members = (
+        known.groupBy("node").agg(F.count("*").alias("known"))
+        .join(groups.withColumnRenamed("other", "low"), "node", "left")
+        .select("node", "known", F.coalesce("low", "node").alias("group")))
+    hubs = members.groupBy("group").agg(F.max(F.struct("known", "node"))["node"].alias("hub"))
+    members = stored(members.join(hubs, "group").select("node", "group", "hub"), "group-members")
+    close = _verified(members.where("node != hub").select("node", F.col("hub").alias("other")), sets, (1 + similarity) / 2)
+    members = members.join(close.select("node", F.lit(True).alias("near_hub")), "node", "left").select(
+        "node", "group", (F.col("near_hub").isNotNull() | (F.col("node") == F.col("hub"))).alias("close"))
+    sizes = members.groupBy("group").agg(F.count_if("close").alias("n_close"), F.count("*").alias("n"))
+
+    counted = members.where("close").join(sizes, "group").select("node", (F.col("n_close") - 1).alias("n_links"))
+    blocks = sizes.where("n_close < n").select(
+        "group", F.ceil((F.col("n") - F.col("n_close")) / BLOCK).alias("asking"), F.ceil(F.col("n") / BLOCK).alias("answering"))
+    dealt = members.join(blocks, "group").withColumn("draw", F.xxhash64("node"))
+    asks = dealt.where(~F.col("close")).select(
+        "group", "node", F.lit(True).alias("asks"), "close", F.pmod("draw", "asking").alias("a"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("answering") - 1)).alias("b"))
+    answers = dealt.select(
+        "group", "node", F.lit(False).alias("asks"), "close",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("asking") - 1)).alias("a"), F.pmod("draw", "answering").alias("b"))
+    compared = (
+        asks.unionAll(answers).join(sets, "node").groupBy("group", "a", "b")
+        .agg(F.collect_list(F.struct("node", "asks", "close", "grams")).alias("texts"))
+        .select("texts").mapInArrow(_links_in_blocks(similarity), "node long, n_links long"))
+    return counted.unionAll(compared).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def _toward_lowest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link each text's neighbours to its lowest neighbour; ``links`` lead from ``node`` to a lower ``other``."""
     seen = links
@@ -207,13 +265,13 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY,
-                          recall: float = RECALL) -> DataFrame:
+                          recall: float = RECALL, count_links: bool = False) -> DataFrame:
     """Every row's ``doc_id`` and ``version`` (hash of its text) with its group of near-duplicates.
 
     ``row`` numbers the rows; ``group`` is the lowest ``row`` of the group.
-    ``n_copies`` counts the rows with the same words.  ``n_links`` counts the
-    other texts that this one was compared with and found similar to; texts
-    that are already in one group through a third are not compared again.
+    ``n_copies`` counts the rows with the same words.  With ``count_links``,
+    ``n_links`` counts the other texts of the group that this one is similar
+    to; copies are one text.
 
     Two texts are similar if their sets of ``gram``-word n-grams have a
     Jaccard similarity of at least ``similarity``; a pair just at that bound
@@ -261,18 +319,18 @@ def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float =
     links = links.unionAll(_compared_in_blocks(_grouped(crowded, groups), sets, similarity))
     groups = connected(links)
 
-    partners = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    partners = partners.distinct().groupBy("node").agg(F.count("*").alias("n_links"))
-    described = (
-        copies.join(groups.withColumnRenamed("other", "low"), "node", "left").join(partners, "node", "left")
-        .select(*same, F.coalesce("low", "node").alias("group"), "n_copies",
-                F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    found = signed_rows.join(described, same, "left")
+    described = copies.join(groups.withColumnRenamed("other", "low"), "node", "left").withColumn(
+        "group", F.coalesce("low", "node"))
+    numbers = ["n_copies"]
+    if count_links:
+        described = described.join(_count_links(links, groups, sets, similarity), "node", "left")
+        numbers.append("n_links")
+    found = signed_rows.join(described.select(*same, "group", *numbers), same, "left")
     alone = F.size("bands") == 0
-    return found.select(
+    found = found.select(
         "row", "doc_id", "version", F.when(alone, F.col("row")).otherwise(F.col("group")).alias("group"),
-        F.when(alone, 1).otherwise(F.col("n_copies")).alias("n_copies"),
-        F.when(alone, 0).otherwise(F.col("n_links")).alias("n_links"))
+        *[F.when(~alone, F.col(c)).alias(c) for c in numbers])
+    return found.fillna({"n_copies": 1, "n_links": 0} if count_links else {"n_copies": 1})
 
 
 def _grouped(crowded: DataFrame, groups: DataFrame) -> DataFrame:

@@ -56,11 +56,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document, with its number of links to other texts and of copies.
+    """The near-duplicate group of every document, with its number of similar other texts and of copies.
 
     ``class_id`` is the lowest ``doc_id`` of the group; ``keep`` marks one row of each group.
     """
-    groups = near_duplicate_groups(_documents(spark, folder))
+    groups = near_duplicate_groups(_documents(spark, folder), count_links=True)
     names = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return groups.join(names, "group").select(
         "doc_id", "class_id", "n_links", "n_copies", "class_size", (F.col("row") == F.col("group")).alias("keep"))

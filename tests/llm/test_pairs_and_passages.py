@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from eventcraft.llm import near_duplicates
 from eventcraft.llm.decontamination import find_benchmark_passages
 from eventcraft.llm.near_duplicates import choose_bands, connected, near_duplicate_groups
 from eventcraft.llm.repeats import remove_repeats
@@ -19,11 +20,16 @@ def changed(text, places, word="zzz"):
     return " ".join(words)
 
 
-def jaccard_groups(texts, least=0.8):
+def gram_sets(texts):
     sets = []
     for t in texts:
         w = WORD.findall((t or "").encode().lower())
-        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+        sets.append(frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset())
+    return sets
+
+
+def jaccard_groups(texts, least=0.8):
+    sets = gram_sets(texts)
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -38,7 +44,7 @@ def test_groups_equal_brute_force(corpus, prose):
     texts = base + [changed(t, [7]) for t in base[:6]] + [changed(t, [7, 60]) for t in base[:6]]
     texts += [base[0], base[0].upper(), base[1] + " tail", changed(base[2], range(0, 120, 9))]
     texts += [None, "", " \n", None, "two words", "two words", "other"]
-    rows = near_duplicate_groups(corpus(texts)).select("doc_id", "group", "n_copies", "n_links").collect()
+    rows = near_duplicate_groups(corpus(texts), count_links=True).collect()
     found = {r.doc_id: r for r in rows}
     wanted = jaccard_groups(texts)
     first = {}
@@ -49,6 +55,23 @@ def test_groups_equal_brute_force(corpus, prose):
     assert found[len(texts) - 1].n_links == 0
 
 
+@pytest.mark.parametrize("block", [8, 128])
+def test_links_equal_brute_force(corpus, prose, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    base, other = prose(200), prose(90)
+    # Few changes leave a text close to all others, many only to some of them.
+    texts = [changed(base, range(i % 11, 200, 200 // (1 + i % 9)), f"w{i}") for i in range(60)]
+    texts += [base, base, other, changed(other, [40]), prose(50), None, ""]
+    rows = near_duplicate_groups(corpus(texts), count_links=True).collect()
+    sets, wanted = gram_sets(texts), jaccard_groups(texts)
+    distinct = set(sets)
+    for row in rows:
+        own = sets[row.doc_id]
+        assert row.n_links == sum(own != s and 10 * len(own & s) >= 8 * len(own | s) for s in distinct if own)
+    assert len({r.group for r in rows}) == len(set(wanted))
+    assert len({r.n_links for r in rows}) > 5
+
+
 def test_dense_group_becomes_one_without_all_pairs(corpus, prose):
     base = prose(200)
     texts = [changed(base, [3 + i % 190, (7 * i) % 200], f"w{i}") for i in range(150)]
