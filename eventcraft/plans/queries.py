@@ -272,7 +272,8 @@ def products_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str, product_id: str = "product_3") -> DataFrame:
-    return incremental.snapshot_history(incremental.snapshot_from_loads(_loads(spark, tables_dir)), product_id)
+    """Versions of one product, from a history that is only published if every load is sound."""
+    return incremental.snapshot_history(products_snapshot(spark, tables_dir), product_id)
 
 
 def purchase_price_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +288,7 @@ def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchases_with_catalog_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases with the price and attributes their product had when it was bought."""
-    history = incremental.snapshot_from_loads(_loads(spark, tables_dir))
+    history = products_snapshot(spark, tables_dir)
     return purchases.purchases_with_catalog_as_of(_models(spark, tables_dir).fact_purchases, history)
 
 
