@@ -31,9 +31,14 @@ LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 MIN_CHARS_PER_TOKEN = 2.0
 # Known digests: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal digits.
 DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})\Z")
-# Identifiers: UUIDs, numbers with separators, and names made of letters or of words and short numbers.
-IDENTIFIER = re.compile(
-    r"(?i)(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[a-z+/_=-]+|[a-z]+(?:[_/-]+(?:[a-z]+|[0-9]{1,8}))+)\Z")
+# Identifiers: UUIDs, and numbers with separators.
+IDENTIFIER = re.compile(r"(?i)(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+)\Z")
+# What may be a name: letters with any marks, or words and short numbers joined by marks.
+NAME = re.compile(r"(?i)(?:[a-z+/_=-]+|[a-z]+(?:[_/-]+(?:[a-z]+|[0-9]{1,8}))+)\Z")
+PART = re.compile(r"[A-Za-z0-9]+")
+# Fewer different letters and digits than this are a pattern, such as a gene sequence or a row of one letter.
+# Of random strings of 20 letters, fewer than one in 100,000 has so few.
+MIN_DIFFERENT = 8
 
 # The split pattern of the vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,10 +54,21 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def is_random(value: str, encoding: tiktoken.Encoding) -> bool:
-    """Whether a string needs so many tokens that it can't be made of words, digests and identifiers aside."""
-    if DIGEST.match(value) or IDENTIFIER.match(value):
+    """Whether a string needs so many tokens that it can't be made of words, digests and identifiers aside.
+
+    What may be a name must also fail the test without its joining marks, since each mark takes a token.
+    """
+    if DIGEST.match(value) or IDENTIFIER.match(value) or not _too_many_tokens([value], encoding):
         return False
-    return len(value) < MIN_CHARS_PER_TOKEN * len(encoding.encode_ordinary(value))
+    if not NAME.match(value):
+        return True
+    parts = PART.findall(value)
+    return len(set("".join(parts).lower())) >= MIN_DIFFERENT and _too_many_tokens(parts, encoding)
+
+
+def _too_many_tokens(parts: list[str], encoding: tiktoken.Encoding) -> bool:
+    tokens = sum(len(encoding.encode_ordinary(part)) for part in parts)
+    return sum(map(len, parts)) < MIN_CHARS_PER_TOKEN * tokens
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:

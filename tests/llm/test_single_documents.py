@@ -107,6 +107,17 @@ def test_known_and_random_secrets(corpus, tokenizer_dir):
     assert clean[2] == f"é [removed] {key[:-1]}" and clean[4] == "key [removed] end" and clean[9] is None
 
 
+def test_random_keys_without_digits(corpus, tokenizer_dir):
+    # The keys are made up for the test.
+    keys = ["qZxKpLwRtYvBnMsHdGfJ", "WqkzTRvbXNmpLcJhgDsyFoUe", "hGtR/bNqLzXw+KdVmPsYcJfQ", "xKqz_WvbTrN-pLmcJhgDsyFU", "QXKZJWVBPRMTHGDLCNFS"]
+    names = ["internationalisation_of_documentation", "MAX_CONNECTION_TIMEOUT_SECONDS", "THE_QUICK_BROWN_FOX_JUMPS", "-" * 30,
+             "Donaudampfschifffahrtsgesellschaft", "src/main/java/org/apache/spark", "ACGTACGTTGCAACGGTACCA", "z" * 25, "a/b/c/d/" * 4]
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    scanned = secrets.scan_secrets(corpus([f"see {x} end" for x in keys + names]), path)
+    found = {r.doc_id: r.text for r in secrets.redact(scanned).collect()}
+    assert [found[i] for i in range(len(found))] == ["see [removed] end"] * len(keys) + [f"see {x} end" for x in names]
+
+
 def test_shards_are_even_and_numbered_without_gaps(corpus, prose):
     hot = prose(300)
     rows = [(i, hot if i % 3 == 0 else prose(5 + i % 50)) for i in range(3000)] + [(7, "twice"), (7, "twice"), (None, None)]
