@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from eventcraft.llm.tables import let
 
-# Sentences of public licence texts and notices, by identifier.
+# Passages of public licence texts and notices, by identifier.  Names of holders and products stand outside them.
 SENTENCES = {
-    "mit-name": "Released under the MIT License",
-    "mit-name-2": "Licensed under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                  "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -23,8 +21,7 @@ SENTENCES = {
                  "subject to the following conditions",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
                   "portions of the Software",
-    "apache-name": "Licensed under the Apache License, Version 2.0",
-    "apache-name-2": "Licensed under the Apache License, Version 2.0 (the \"License\")",
+    "apache-title": "Apache License Version 2.0, January 2004",
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -33,76 +30,121 @@ SENTENCES = {
                   "the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
                   "the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                   "promote products derived from this software without specific prior written permission",
-    "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-                "(at your option) any later version",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-short": "Licensed under CC BY 4.0",
-    "cc-by-sa-short": "Licensed under CC BY-SA 4.0",
-    "cc-by-nc-short": "Licensed under CC BY-NC 4.0",
-    "all-rights": "All rights reserved",
+    "bsd-endorse": "be used to endorse or promote products derived from this software without specific prior written "
+                   "permission",
 }
 
-# Licences by the sentence identifiers that state them, in this order.  The first rules are the most specific:
-# sentences used by a rule are gone for those after it.
+# Licences by the identifiers that state them, in this order.  The first rules are the most specific:
+# identifiers used by a rule are gone for those after it.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("Apache-2.0", ["apache-name-2", "apache-comply", "apache-copy"]),
     ("MIT", ["mit-name"]),
-    ("MIT", ["mit-name-2"]),
+    ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-name"]),
-    ("Apache-2.0", ["apache-name-2"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-3.0", ["gpl3-work"]),
-    ("CC-BY-4.0", ["cc-by"]),
-    ("CC-BY-4.0", ["cc-by-short"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-short"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
-    ("All-Rights-Reserved", ["all-rights"]),
 ]
 
+# Names of licences as patterns over normalised text.  They count in statements such as "released under the ... License".
+_NAMES = {
+    "mit-name": "(?:mit|expat)(?: expat| mit)?",
+    "apache-name": "(?:apache software|apache)(?: license)?(?: apache)? (?:version |v ?)?2(?: 0)?",
+}
 
-_NORMAL = {re.sub("[^a-z0-9]+", " ", text.lower()).strip(): name for name, text in SENTENCES.items()}
-
-
-def _identifiers(pieces: Column) -> Column:
-    """Identifiers of the known sentences among normalised pieces of text, in their order."""
-    names = F.create_map(*[F.lit(x) for pair in _NORMAL.items() for x in pair])
-    known = F.filter(F.transform(pieces, lambda s: F.trim(s)), lambda s: s.isin(*_NORMAL))
-    return F.transform(known, lambda s: F.element_at(names, s))
+# Passages as patterns over normalised text.
+_PASSAGES = {name: re.sub("[^a-z0-9]+", " ", text.lower()).strip() for name, text in SENTENCES.items()}
+
+_LATER = "(?: or(?: at your option)?(?: any)? (?:later|newer|greater|above)(?: versions?)?)"
+for _licence, _key, _kind, _short, _version, _date in [
+    ("GPL-3.0", "gpl3", "general", "gpl", "3", "29 june 2007"),
+]:
+    _full = f"gnu {_kind} public license"
+    _number = f"(?:version |v ?)?{_version}(?: 0)?(?! [0-9])"
+    _name = f"(?:(?:{_full}|(?:gnu )?{_short})(?: {_short})? ?{_number}|{_number} of the {_full})"
+    _published = "as published by the free software foundation"
+    _PASSAGES |= {
+        f"{_key}-title": f"{_full} version {_version} {_date}",
+        f"{_key}-free": f"{_full}(?: {_short})? {_published} (?:either )?{_number}(?: of the license)?{_LATER}",
+        f"{_key}-only": f"{_full}(?: {_short})? (?:{_published} {_number}|{_number} (?:only )?{_published})",
+    }
+    _NAMES |= {f"{_key}-later": _name + _LATER, f"{_key}-work": f"{_name}(?: only)?"}
+    # The full texts end with a sample notice, which belongs to them.
+    RULES += [(_licence, [f"{_key}-title", f"{_key}-free"]), (_licence, [f"{_key}-title"]),
+              (f"{_licence}-or-later", [f"{_key}-free"]), (f"{_licence}-or-later", [f"{_key}-later"]),
+              (_licence, [f"{_key}-only"]), (_licence, [f"{_key}-work"])]
+
+for _short, _long in [
+    ("by", "attribution"), ("by sa", "attribution share ?alike"), ("by nc", "attribution non ?commercial"),
+]:
+    for _version, _where in (("4 0", "international"),):
+        _key = f"cc-{_short.replace(' ', '-')}" + ("" if _version == "4 0" else "-3")
+        _PASSAGES[f"{_key}-text"] = f"of this creative commons {_long} {_version} {_where} public license"
+        _NAMES[f"{_key}-short"] = f"(?:(?:creative commons )?cc {_short}|creative commons {_long}) {_version}(?: {_where})?(?: public)?"
+        RULES += [(f"CC-{_short.replace(' ', '-').upper()}-{_version.replace(' ', '.')}", [f"{_key}-{end}"])
+                  for end in ("text", "short")]
+RULES.append(("All-Rights-Reserved", ["all-rights"]))
+
+# What stands before a licence's name in a statement, such as "This project is licensed under the" or "License:".
+_UNDER = (
+    "(?:(?!(?:if|unless|whether|until|not|no|nothing|none) )(?:[a-z0-9]+ ){1,5}?(?:is|are) )?(?:also |dual )*"
+    "(?:(?:licensed|released|distributed|published|available|provided|offered|shared)(?: and (?:licensed|released|distributed))?"
+    " under|(?:covered|governed) by) (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
+    "|(?:spdx )?licen[sc]e(?: identifier)? ")
+# A further licence directly after one that was found.
+_NEXT = " (?:licen[sc]es? )?(?:and |or )+(?:the )?"
+_LICENCE = "(?: (?:public )?licen[sc]es?)?"
+# What may follow a statement.
+_AFTER = "(?=\n| (?:and|or|see|with|the license|you|copyright|which|as|for details|in the) )"
+
+
+def _pattern(text: str) -> str:
+    """Any space may be the end of a line or sentence."""
+    return text.replace(" ", r"\s")
+
+
+_NAMED = f"(?:{'|'.join(_NAMES.values())}){_LICENCE}{_AFTER}"
+_ALL = _pattern(
+    f"(?<= )(?:{'|'.join(_PASSAGES.values())})(?= )|(?<=\n)all rights reserved(?=\n)|(?<=\n)(?:{_UNDER}){_NAMED}|\\G{_NEXT}{_NAMED}")
+_EACH = {name: _pattern(f"^(?:{text})$") for name, text in _PASSAGES.items()} | {"all-rights": _pattern("^all rights reserved$")} | {
+    name: _pattern(f"^(?:{_UNDER}|{_NEXT})(?:{text}){_LICENCE}$") for name, text in _NAMES.items()}
+# Every passage and statement holds one of these; other texts are not searched.
+_HINT = r"licen[sc]|permi(?:ssion|tted)|redistribution|reserved|advertising|domain|waived|cc0|\bunder\b|governed|covered"
+
+
+def _normalised(text: Column) -> Column:
+    """Lower-case words; a line feed stands for the end of a line or sentence, comment marks are gone."""
+    text = F.regexp_replace(F.concat(F.lit("\n"), text, F.lit("\n")), r"[.!?:;](?=\s)", "\n")
+    text = F.regexp_replace(F.regexp_replace(text, r"(?<=[0-9])\+", " or later"), r"[^a-z0-9\n]+", " ")
+    return F.regexp_replace(text, r" ?\n[ \n]*(?:(?:dnl|rem)(?: |(?=\n))[ \n]*)*", "\n")
+
+
+def _identifier(found: Column) -> Column:
+    return F.coalesce(*[F.when(found.rlike(pattern), F.lit(name)) for name, pattern in _EACH.items()])
 
 
 def _named(ids: Column) -> Column:
     """Licences whose rules match, each rule using up its identifiers."""
-    left, named = F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|")), []
+    left, named = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")), []
     for licence, rule in RULES:
-        text = F.lit("|" + "|".join(rule) + "|")
+        text = F.lit("<" + "><".join(rule) + ">")
         named.append(F.when(F.contains(left, text), F.lit(licence)))
-        left = F.replace(left, text, F.lit("||"))
+        left = F.replace(left, text, F.lit("|"))
     return F.array_distinct(F.array_compact(F.array(*named)))
 
 
 def licence_statements(docs: DataFrame) -> DataFrame:
     """Add ``sentence_ids`` and ``licences`` to documents with a ``text`` column.
 
-    A sentence ends with ``.``, ``!``, ``?``, ``:`` or ``;`` before white
-    space, or with an empty line.  Case, punctuation and line wrapping do not
-    matter.  A line that is a known sentence by itself counts too, whatever
-    stands before it.  ``sentence_ids`` lists each identifier once; a rule
-    applies where its identifiers stand side by side in that list.
+    Passages of licence texts count wherever they stand.  A statement such as
+    "released under the MIT License" must begin a line or sentence.  Case,
+    punctuation, line wrapping and comment marks do not matter.
+    ``sentence_ids`` lists each identifier once; a rule applies where its
+    identifiers stand side by side in that list.
 
     NULL and empty texts get empty lists.  Columns of the same names are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    ended = F.regexp_replace(text, r"[.!?:;]\s+|\n\s*\n", "\u0000")
-    sentences = F.split(F.regexp_replace(F.lower(ended), r"[^a-z0-9\x00]+", " "), r"\x00")
-    lines = F.split(F.regexp_replace(F.lower(text), r"[^a-z0-9\n]+", " "), "\n")
-    ids = F.array_distinct(F.concat(_identifiers(sentences), _identifiers(lines)))
-    found = docs.withColumn("sentence_ids", ids)
-    return found.withColumn("licences", F.when(F.size("sentence_ids") > 0, let(F.col("sentence_ids"), _named))
-                            .otherwise(F.array().cast("array<string>")))
+    none = F.array().cast("array<string>")
+    lower = F.lower(F.coalesce("text", F.lit("")))
+    ids = F.array_distinct(F.transform(F.regexp_extract_all(_normalised(lower), F.lit(_ALL), F.lit(0)), _identifier))
+    found = docs.withColumn("sentence_ids", F.when(lower.rlike(_HINT), ids).otherwise(none))
+    return found.withColumn("licences", F.when(F.size("sentence_ids") > 0, let(F.col("sentence_ids"), _named)).otherwise(none))

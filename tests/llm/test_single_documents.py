@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -72,6 +73,29 @@ def test_licence_rules(corpus):
         ["MIT"], ["CC-BY-NC-4.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["MIT"], [], [], [], ["MIT", "Apache-2.0"]]
 
 
+def commented(text, mark):
+    return "\n".join([f"{mark} Copyright (c) 2020 Example", mark, *(f"{mark} {line}" for line in textwrap.wrap(text, 70)), mark])
+
+
+GPL_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+    "version.")
+APACHE_NOTICE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+    "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+BSD_2 = ": 1. ".join([SENTENCES["bsd-grant"], f"{SENTENCES['bsd-source']}. 2. {SENTENCES['bsd-binary']}."])
+BSD_3 = f"{BSD_2} 3. Neither the name of the University nor the names of its contributors may {SENTENCES['bsd-endorse']}."
+MIT = f"{SENTENCES['mit-grant']}: {SENTENCES['mit-notice']}."
+
+
+@pytest.mark.parametrize("mark", ["", " *", "#", "//", "dnl"])
+def test_licence_headers_in_wrapped_comments(corpus, mark):
+    texts = [commented(text, mark) for text in (GPL_NOTICE, APACHE_NOTICE, BSD_2, BSD_3, MIT)]
+    found = {r.doc_id: r.licences for r in licence_statements(corpus(texts)).collect()}
+    assert [found[i] for i in range(5)] == [["GPL-3.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["MIT"]]
+
+
 def test_tokens_equal_the_tokenizers_library(corpus, prose, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     texts = [
