@@ -138,13 +138,13 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     Passages of licence texts count wherever they stand.  A statement such as
     "released under the MIT License" must begin a line or sentence.  Case,
     punctuation, line wrapping and comment marks do not matter.
-    ``sentence_ids`` lists each identifier once; a rule applies where its
-    identifiers stand side by side in that list.
+    ``sentence_ids`` lists the identifiers in text order, repeated ones too; a
+    rule applies where its identifiers stand side by side in that list.
 
     NULL and empty texts get empty lists.  Columns of the same names are replaced.
     """
     none = F.array().cast("array<string>")
     lower = F.lower(F.coalesce("text", F.lit("")))
-    ids = F.array_distinct(F.transform(F.regexp_extract_all(_normalised(lower), F.lit(_ALL), F.lit(0)), _identifier))
+    ids = F.transform(F.regexp_extract_all(_normalised(lower), F.lit(_ALL), F.lit(0)), _identifier)
     found = docs.withColumn("sentence_ids", F.when(lower.rlike(_HINT), ids).otherwise(none))
     return found.withColumn("licences", F.when(F.size("sentence_ids") > 0, let(F.col("sentence_ids"), _named)).otherwise(none))

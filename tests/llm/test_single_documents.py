@@ -96,6 +96,14 @@ def test_licence_headers_in_wrapped_comments(corpus, mark):
     assert [found[i] for i in range(5)] == [["GPL-3.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["MIT"]]
 
 
+def test_files_with_several_licences(corpus):
+    texts = ["\n\n".join(parts) for parts in ([BSD_2, MIT, BSD_3], [BSD_2, BSD_3], [BSD_3, BSD_3], [MIT, MIT])]
+    found = {r.doc_id: r for r in licence_statements(corpus(texts)).collect()}
+    assert [found[i].licences for i in range(4)] == [
+        ["BSD-3-Clause", "BSD-2-Clause", "MIT"], ["BSD-3-Clause", "BSD-2-Clause"], ["BSD-3-Clause"], ["MIT"]]
+    assert found[3].sentence_ids == ["mit-grant", "mit-notice"] * 2
+
+
 def test_tokens_equal_the_tokenizers_library(corpus, prose, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     texts = [
