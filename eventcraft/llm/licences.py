@@ -30,33 +30,74 @@ SENTENCES = {
                   "the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
                   "the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-advert": "All advertising materials mentioning features or use of this software must display the following",
     "bsd-endorse": "be used to endorse or promote products derived from this software without specific prior written "
                    "permission",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                   "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                   "copies",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                  "and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                   "software and accompanying documentation covered by this license",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-title": "Creative Commons Legal Code CC0 1.0 Universal",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
 }
 
 # Licences by the identifiers that state them, in this order.  The first rules are the most specific:
 # identifiers used by a rule are gone for those after it.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advert", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-name"]),
     ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-name"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-2"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("MPL-2.0", ["mpl-notice"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-waiver"]),
 ]
 
 # Names of licences as patterns over normalised text.  They count in statements such as "released under the ... License".
 _NAMES = {
     "mit-name": "(?:mit|expat)(?: expat| mit)?",
     "apache-name": "(?:apache software|apache)(?: license)?(?: apache)? (?:version |v ?)?2(?: 0)?",
+    "bsd2-name": "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)",
+    "bsd3-name": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)",
+    "isc-name": "isc",
+    "zlib-name": "zlib",
+    "boost-name": "(?:boost software license|bsl)(?: version)? 1 0",
+    "mpl-name": "(?:mozilla public license|mpl)(?: mpl)? (?:version |v ?)?2(?: 0)?",
+    "epl-name": "(?:eclipse public license|epl)(?: version| v)? 2 0",
+    "unlicense-name": "unlicense",
+    "cc0-name": "(?:creative commons )?(?:cc0|zero)(?: v?1 0)?(?: universal)?(?: public domain dedication)?",
 }
+RULES += [(licence, [name]) for licence, name in [
+    ("BSD-2-Clause", "bsd2-name"), ("BSD-3-Clause", "bsd3-name"), ("ISC", "isc-name"), ("Zlib", "zlib-name"),
+    ("BSL-1.0", "boost-name"), ("MPL-2.0", "mpl-name"), ("EPL-2.0", "epl-name"), ("Unlicense", "unlicense-name"),
+    ("CC0-1.0", "cc0-name")]]
 
 # Passages as patterns over normalised text.
 _PASSAGES = {name: re.sub("[^a-z0-9]+", " ", text.lower()).strip() for name, text in SENTENCES.items()}
 
 _LATER = "(?: or(?: at your option)?(?: any)? (?:later|newer|greater|above)(?: versions?)?)"
 for _licence, _key, _kind, _short, _version, _date in [
+    ("GPL-2.0", "gpl2", "general", "gpl", "2", "june 1991"),
     ("GPL-3.0", "gpl3", "general", "gpl", "3", "29 june 2007"),
+    ("LGPL-2.0", "lgpl2", "(?:library|lesser) general", "lgpl", "2", "june 1991"),
+    ("LGPL-2.1", "lgpl21", "(?:lesser|library) general", "lgpl", "2 1", "february 1999"),
+    ("LGPL-3.0", "lgpl3", "lesser general", "lgpl", "3", "29 june 2007"),
+    ("AGPL-3.0", "agpl3", "affero general", "agpl", "3", "19 november 2007"),
 ]:
     _full = f"gnu {_kind} public license"
     _number = f"(?:version |v ?)?{_version}(?: 0)?(?! [0-9])"
@@ -75,8 +116,10 @@ for _licence, _key, _kind, _short, _version, _date in [
 
 for _short, _long in [
     ("by", "attribution"), ("by sa", "attribution share ?alike"), ("by nc", "attribution non ?commercial"),
+    ("by nd", "attribution no ?deriv(?:ative)?s"), ("by nc sa", "attribution non ?commercial share ?alike"),
+    ("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s"),
 ]:
-    for _version, _where in (("4 0", "international"),):
+    for _version, _where in (("4 0", "international"), ("3 0", "unported")):
         _key = f"cc-{_short.replace(' ', '-')}" + ("" if _version == "4 0" else "-3")
         _PASSAGES[f"{_key}-text"] = f"of this creative commons {_long} {_version} {_where} public license"
         _NAMES[f"{_key}-short"] = f"(?:(?:creative commons )?cc {_short}|creative commons {_long}) {_version}(?: {_where})?(?: public)?"

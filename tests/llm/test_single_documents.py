@@ -104,6 +104,33 @@ def test_files_with_several_licences(corpus):
     assert found[3].sentence_ids == ["mit-grant", "mit-notice"] * 2
 
 
+def test_every_licence_passage_is_found(corpus):
+    names = list(SENTENCES)
+    found = {r.doc_id: r.sentence_ids for r in licence_statements(corpus([f"x {SENTENCES[k]} y" for k in names])).collect()}
+    assert [found[i] for i in range(len(names))] == [[k] for k in names]
+
+
+def test_common_licences_and_their_variants(corpus):
+    later = GPL_NOTICE.replace("version 3", "version 2")
+    cases = {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "Licensed under either of the MIT license or the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "Foo is released under the GNU GPL v2.": ["GPL-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n" + later: ["GPL-2.0"],
+        later: ["GPL-2.0-or-later"],
+        later.replace("General", "Lesser General").replace("version 2", "version 2.1"): ["LGPL-2.1-or-later"],
+        GPL_NOTICE.replace("General", "Affero General"): ["AGPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Available under CC0 1.0 Universal.": ["CC0-1.0"],
+        SENTENCES["mpl-notice"]: ["MPL-2.0"], SENTENCES["isc-grant"]: ["ISC"], SENTENCES["unlicense"]: ["Unlicense"],
+        "Unless it is licensed under the MIT License, ask.": [], "This lab is available under MIT supervision.": [],
+    }
+    found = {r.doc_id: r.licences for r in licence_statements(corpus(list(cases))).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_tokens_equal_the_tokenizers_library(corpus, prose, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     texts = [
