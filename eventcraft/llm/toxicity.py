@@ -1,11 +1,15 @@
-"""Toxicity severity by cumulative-link ordinal regression over sparse word features.
+"""Toxicity severity by cumulative-link ordinal regression over words and their parts.
 
 Severity has four grades: 0 for harmless text, 1 to 3 for toxic text.  All
-grades share one weight per word; ordered thresholds part them:
+grades share one weight per feature; ordered thresholds part them:
 ``P(grade <= k) = sigmoid(threshold[k] - weights . features)``.
 
+Features are whole words and runs of four bytes inside words, so rare insults
+share weight with their relatives.  Each feature is scaled by its evidence, and
+a regularised fit weighs them all: no language needs a minimum of labels.
+
 Labels only say whether a text is toxic.  The grades of toxic training texts
-come from how many words they hold that are typical of toxic texts.
+come from how much evidence they hold.
 """
 
 from __future__ import annotations
@@ -20,51 +24,76 @@ from pyspark.sql.types import BooleanType, DoubleType
 
 from eventcraft.llm.labelled import labelled_sample
 from eventcraft.llm.tables import column, extended
-from eventcraft.llm.words import PUNCTUATION, signed, text_words
+from eventcraft.llm.words import PUNCTUATION, Words, gather, mix, signed, text_words
 
 # Labelled documents that the model is fitted on, at most.
 SAMPLE = 20_000
-# A word is a feature if its log-likelihood ratio against the labels reaches this value.
-EVIDENCE = 25.0
+# Bytes in a part of a word.
+PART = 4
 GRADES = 4
 
 
 @dataclass
 class SeverityModel:
-    """``words`` holds sorted word hashes; ``weights`` and ``thresholds`` are shared by all grades."""
+    """``features`` holds sorted hashes; ``weights`` and ``thresholds`` are shared by all grades."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def severity(self, features: np.ndarray) -> np.ndarray:
-        """Expected grade for rows of feature values."""
-        above = _sigmoid(features @ self.weights[:, None] - self.thresholds[None, :])
-        return above.sum(axis=1)
+    def severity(self, score: np.ndarray) -> np.ndarray:
+        """Expected grade for sums of weights."""
+        return _sigmoid(score[:, None] - self.thresholds[None, :]).sum(axis=1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each document with their counts."""
+def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes among the sorted ``known`` ones, -1 where absent."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[place] == hashes, place, -1)
+
+
+def _features(words: Words, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and feature hashes, each pair once and in document order; with ``known``, places of the known features."""
+    whole, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    start, sizes = words.start[first], np.maximum(words.end[first] - words.start[first] - PART + 1, 0)
+    at, owner = gather(start, sizes), np.repeat(np.arange(len(whole)), sizes)
+    # The same bytes are another feature at the beginning of a word.
+    part = (at == start[owner]).astype(np.uint64)
+    for i in range(PART):
+        part = part << np.uint64(8) | words.text[at + i]
+    values, value = np.unique(np.concatenate([whole, mix(part + np.uint64(1))]), return_inverse=True)
+    owner = np.concatenate([np.arange(len(whole)), owner])
+    if known is not None:
+        values = _find(known, values)
+        hit = values[value] >= 0
+        owner, value = owner[hit], value[hit]
+    order = np.argsort(owner, kind="stable")
+    sizes = np.bincount(owner, minlength=len(whole))
+    begin = np.cumsum(sizes) - sizes
+    pairs = np.repeat(words.document(), sizes[word]) * max(len(values), 1) + value[order][gather(begin[word], sizes[word])]
+    document, value = np.divmod(np.unique(pairs), max(len(values), 1))
+    return document, values[value]
+
+
+def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in text_words(batch["text"], PUNCTUATION, lower=True):
-            hashes, first = words.hashes(), words.first
-            found = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first, first[1:])]
-            sizes = np.cumsum([0] + [len(h) for h, _ in found]).astype(np.int32)
-            values = np.concatenate([h for h, _ in found]) if found else np.zeros(0, np.uint64)
-            counts = np.concatenate([c for _, c in found]) if found else np.zeros(0, np.int64)
+            document, features = _features(words)
+            ends = np.searchsorted(document, np.arange(words.high - words.low + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch["label"].slice(words.low, len(found)).cast(pa.int32()),
-                pa.ListArray.from_arrays(sizes, signed(values)),
-                pa.ListArray.from_arrays(sizes, counts.astype(np.int32)),
-            ], ["label", "words", "counts"])
+                batch["label"].slice(words.low, len(ends) - 1).cast(pa.int32()),
+                pa.ListArray.from_arrays(ends, signed(features)),
+            ], ["label", "features"])
 
 
 def _evidence(in_toxic: np.ndarray, in_other: np.ndarray, toxic: int, other: int) -> np.ndarray:
-    """Log-likelihood ratio of words that are more frequent in toxic texts, else 0."""
+    """Log-likelihood ratio of features that are more frequent in toxic texts, else 0."""
     seen, total = in_toxic + in_other, toxic + other
     parts = []
     for count, size in ((in_toxic, toxic), (in_other, other)):
@@ -80,51 +109,60 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps
     Without toxic examples every text gets a severity near 0.
     """
     rows = labelled_sample(docs, labels, "toxic", sample).mapInArrow(
-        _word_counts, "label int, words array<long>, counts array<int>").toArrow()
+        _document_features, "label int, features array<long>").toArrow()
     toxic = rows["label"].to_numpy() > 0
-    words = rows["words"].combine_chunks()
-    lengths = np.diff(words.offsets.to_numpy()) if len(words) else np.zeros(0, np.int64)
-    row = np.repeat(np.arange(len(toxic)), lengths)
-    known, word = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    counts = rows["counts"].combine_chunks().flatten().to_numpy()
-    in_toxic = np.bincount(word[toxic[row]], minlength=len(known))
-    in_other = np.bincount(word, minlength=len(known)) - in_toxic
-    chosen = _evidence(in_toxic, in_other, int(toxic.sum()), int((~toxic).sum())) >= EVIDENCE
-    place = np.cumsum(chosen) - 1
-    used = chosen[word]
-    features = np.zeros((len(toxic), int(chosen.sum())))
-    features[row[used], place[word[used]]] = _value(counts[used])
-
-    marked = np.bincount(row[used], counts[used], minlength=len(toxic))
+    lists = [(chunk.flatten().to_numpy().view(np.uint64), np.diff(chunk.offsets.to_numpy())) for chunk in rows["features"].chunks]
+    lengths = np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in lists)]).astype(np.int64)
+    # Features that no toxic text holds have no evidence.
+    seen, low = [np.zeros(0, np.uint64)], 0
+    for features, sizes in lists:
+        seen.append(np.unique(features[np.repeat(toxic[low:low + len(sizes)], sizes)]))
+        low += len(sizes)
+    known = np.unique(np.concatenate(seen))
+    place = np.concatenate([np.zeros(0, np.int32), *(_find(known, features).astype(np.int32) for features, _ in lists)])
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), lengths)[place >= 0]
+    place = place[place >= 0]
+    in_toxic = np.bincount(place[toxic[row]], minlength=len(known))
+    in_other = np.bincount(place, minlength=len(known)) - in_toxic
+    scale = np.sqrt(np.maximum(_evidence(in_toxic, in_other, int(toxic.sum()), int((~toxic).sum())), 0)) / 5
+    chosen = scale > 0
+    used = chosen[place]
+    row, place = row[used].astype(np.int64), (np.cumsum(chosen) - 1)[place[used]]
+    known, scale = known[chosen], scale[chosen]
+
+    marked = np.bincount(row, scale[place] ** 2, minlength=len(toxic))
     cuts = np.quantile(marked[toxic], [1 / 3, 2 / 3]) if toxic.any() else np.zeros(2)
     grade = np.where(toxic, 1 + (marked > cuts[0]) + (marked > cuts[1]), 0)
-    weights, thresholds = _fit(features, grade, steps)
-    return SeverityModel(known[chosen], weights, thresholds)
-
-
-def _value(counts: np.ndarray) -> np.ndarray:
-    return np.log1p(counts)
+    weights, thresholds = _fit(row, place, scale, grade, steps)
+    return SeverityModel(known, weights * scale, thresholds)
 
 
-def _fit(x: np.ndarray, grade: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit(row: np.ndarray, place: np.ndarray, scale: np.ndarray, grade: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Gradient descent with Adam; thresholds stay ordered as a first value plus positive gaps."""
-    n, k = x.shape
+    n, k = len(grade), len(scale)
+    # Entries lie in document order; every feature has some.
+    filled, row_start = np.unique(row, return_index=True)
+    by_feature = row[np.argsort(place, kind="stable")]
+    feature_start = np.cumsum(np.bincount(place, minlength=k)) - np.bincount(place, minlength=k)
+    score = np.zeros(n)
     params = np.concatenate([np.zeros(k), [2.0], np.zeros(GRADES - 2)])
     first, second = np.zeros_like(params), np.zeros_like(params)
     lower, upper = grade, grade + 1
     for step in range(1, steps + 1 if n else 1):
         weights, start, gaps = params[:k], params[k], np.exp(params[k + 1:])
         edges = np.concatenate([[-np.inf], start + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
-        score = x @ weights
+        if k:
+            score[filled] = np.add.reduceat((weights * scale)[place], row_start)
         high, low = (_sigmoid(np.clip(edges[e] - score, -50, 50)) for e in (upper, lower))
         share = np.maximum(high - low, 1e-9)
         up, down = high * (1 - high) / share, low * (1 - low) / share
         by_edge = np.bincount(upper, -up, GRADES + 1) + np.bincount(lower, down, GRADES + 1)
         by_edge = by_edge[1:GRADES] / n
         tail = np.cumsum(by_edge[::-1])[::-1]
-        slope = np.concatenate([x.T @ (up - down) / n + 1e-5 * weights, tail[:1], tail[1:] * gaps])
+        by_weight = np.add.reduceat((up - down)[by_feature], feature_start) * scale if k else weights
+        slope = np.concatenate([by_weight / n + 1e-4 * weights, tail[:1], tail[1:] * gaps])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
-        params -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+        params -= 0.02 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return params[:k], params[k] + np.concatenate([[0], np.cumsum(np.exp(params[k + 1:]))])
 
 
@@ -132,7 +170,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``severity`` (expected grade, 0 to 3) and ``toxic`` (a severity of 0.5 or more) to documents.
 
     Whole texts are scored.  NULL texts and texts without words count as text
-    without any known word.  Columns of the same names are replaced.
+    without any known feature.  Columns of the same names are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in ("severity", "toxic")]
     docs = docs.select(*map(column, kept))
@@ -141,13 +179,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         for batch in batches:
             severity = np.zeros(len(batch))
             for words in text_words(batch["text"], PUNCTUATION, lower=True):
-                counts = np.zeros((words.high - words.low, len(model.words)))
-                if len(model.words):
-                    hashes = words.hashes()
-                    place = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-                    hit = np.flatnonzero(model.words[place] == hashes)
-                    np.add.at(counts, (words.document()[hit], place[hit]), 1)
-                severity[words.low:words.high] = model.severity(_value(counts))
+                document, place = _features(words, model.features)
+                score = np.bincount(document, model.weights[place], minlength=words.high - words.low)
+                severity[words.low:words.high] = model.severity(score)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(severity), pa.array(severity >= 0.5)], [*kept, "severity", "toxic"])
 

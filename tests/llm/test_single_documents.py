@@ -209,6 +209,19 @@ def test_severity_finds_held_out_insults(spark, corpus, prose):
     assert not any(r.toxic for r in score_severity(docs, fit_severity(docs, labels.limit(0))).collect())
 
 
+def test_severity_finds_rare_insults_of_each_language(spark, corpus, prose):
+    # Every insult is made up and stands in one text only; those of a language share their beginning.
+    stems = {0: "knavish", 1: "schurk", 2: "réprouv"}
+    texts = [prose(60) + (f" {stems[i // 4 % 3]}{prose(1)}{i} {stems[i // 4 % 3]}{prose(1)}{i}x" if i % 4 == 0 else "") for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    docs = corpus(texts)
+    found = {r.doc_id: r.toxic for r in score_severity(docs, fit_severity(docs, labels)).collect()}
+    for language in stems:
+        held_out = [found[i] for i in range(600, 900, 4) if i // 4 % 3 == language]
+        assert sum(held_out) >= 0.9 * len(held_out)
+    assert sum(found[i] for i in range(600, 900) if i % 4) <= 5
+
+
 def test_quality_scores_held_out_texts(spark, corpus, prose):
     texts = [prose(80) if i % 4 else prose(80).replace(" ", "%% ").upper() for i in range(500)]
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(350)], "doc_id long, quality int")
