@@ -14,9 +14,19 @@ from eventcraft.llm.near_duplicates import near_duplicate_groups
 from eventcraft.llm.quality_classifier import fit_quality, score_quality
 from eventcraft.llm.repeats import remove_repeats
 from eventcraft.llm.tables import stored
+from eventcraft.llm.token_alignment import align_tokens, count_links
 from eventcraft.llm.toxicity import fit_severity, score_severity
+from eventcraft.llm.url_reputation import Rule, judge_urls
 from eventcraft.sources.tables import read_table
 
+# Sections of sites that are allowed or blocked whatever their reputation.
+URL_RULES = (
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+)
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
@@ -119,3 +129,25 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.place(sized).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by a rule or by the reputation of its host.
+
+    An address ends with the number of the document that the page shows.  The
+    labels of that document say whether the page is bad: poor or toxic.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").cast("string").alias("number"), "quality", "toxic")
+    bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), True).when(F.col("quality") == 1, False)
+    number = F.regexp_extract("url", r"/([0-9]+)(?:\.html|/)?(?:[?#].*)?$", 1)
+    outcomes = pages.withColumn("number", number).where("number != ''").join(labels, "number").select("url", bad.alias("bad"))
+    return judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common its token pairs are in the corpus."""
+    aligned = align_tokens(_documents(spark, folder), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_groups") > 0, _sha256(F.col("token_groups"))).otherwise("")
+    counted = count_links(aligned.withColumn("groups_sha256", groups).drop("text", "token_groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
