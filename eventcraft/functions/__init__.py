@@ -4,7 +4,7 @@ from eventcraft.functions.payload import (
     EVENT_FIELDS,
     json_field,
     parse_payload,
-    plain_number_field,
+    exact_json_field,
     try_event_timestamp,
     try_price,
     to_event_date,
@@ -22,7 +22,7 @@ __all__ = [
     "EVENT_FIELDS",
     "json_field",
     "parse_payload",
-    "plain_number_field",
+    "exact_json_field",
     "try_event_timestamp",
     "try_price",
     "to_event_date",

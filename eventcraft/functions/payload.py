@@ -44,10 +44,20 @@ def json_field(payload: Column, name: str) -> Column:
     return F.try_variant_get(payload, f"$.{name}", "string")
 
 
-def plain_number_field(payload: Column, name: str) -> Column:
-    """Like :func:`json_field`, but NULL for a JSON number written with an exponent."""
+def exact_json_field(text: Column, payload: Column, name: str) -> Column:
+    """Like :func:`json_field`, but a number keeps the digits it has in ``text``, the payload's JSON text.
+
+    Parsed numbers lose trailing zeros, exponents and digits beyond the 38th.
+    Only numbers that may have lost something are looked up in the text.  A
+    nested key of the same name does not count, unless its number is equal.
+    """
+    value = json_field(payload, name)
     kind = F.schema_of_variant(F.try_variant_get(payload, f"$.{name}", "variant"))
-    return F.when(kind.eqNullSafe("DOUBLE"), None).otherwise(json_field(payload, name))
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    # Numbers sort before ":", so that names and words are passed over cheaply.
+    inexact = (value < ":") & kind.rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(inexact, F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
 
 
 def try_event_timestamp(text: Column) -> Column:

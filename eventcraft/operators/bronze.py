@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from eventcraft.functions import (
     EVENT_FIELDS,
     audit_stamp,
+    exact_json_field,
     json_field,
     parse_payload,
     to_event_date,
     try_event_timestamp,
-    plain_number_field,
     try_price,
 )
 
@@ -54,19 +54,17 @@ def bronze_events(
     parsed value.  Text fields are kept exactly as sent.
     """
     parsed = raw.select(
+        F.col(payload_col).alias("_text"),
         parse_payload(payload_col).alias("_payload"),
         "source_filename",
         "loaded_at",
     )
-    fields = {name: json_field(F.col("_payload"), name) for name in EVENT_FIELDS}
-    typed = parsed.select(
-        *(fields[name].alias(name) for name in ("event_id", "user_id", "session_id", "event_type")),
-        try_event_timestamp(fields["event_timestamp"]).alias("event_timestamp"),
-        *(fields[name].alias(name) for name in ("country", "device", "product_id")),
-        try_price(plain_number_field(F.col("_payload"), "price")).alias("price"),
-        "source_filename",
-        "loaded_at",
-    )
+    payload = F.col("_payload")
+    texts = parsed.select(
+        *(exact_json_field(F.col("_text"), payload, name).alias(name) for name in EVENT_FIELDS if name != "event_timestamp"),
+        json_field(payload, "event_timestamp").alias("event_timestamp"), "source_filename", "loaded_at")
+    typed = texts.withColumns({
+        "event_timestamp": try_event_timestamp(F.col("event_timestamp")), "price": try_price(F.col("price"))})
     return typed.select(
         "event_id",
         "user_id",
@@ -115,10 +113,16 @@ def without_users(raw: DataFrame, user_ids: Sequence[str]) -> DataFrame:
     payload = parse_payload("raw_event")
 
     def erased(value: Column) -> Column:
-        return F.coalesce(json_field(value, "user_id").isin(*user_ids), F.lit(False))
+        user = exact_json_field(F.col("raw_event"), value, "user_id")
+        return F.coalesce(user.isin(*user_ids), F.lit(False))
 
     events = F.try_variant_get(payload, "$", "array<variant>")
     kept = F.filter(events, lambda event: ~erased(event))
     shrunk = F.coalesce(F.size(kept) < F.size(events), F.lit(False))
     rest = F.when(shrunk, F.when(F.size(kept) > 0, F.to_json(kept))).otherwise(F.col("raw_event"))
     return raw.where(~erased(payload)).withColumn("raw_event", rest).where(F.col("raw_event").isNotNull())
+
+
+def added_by(loaded_at: Column) -> Column:
+    """The load that first brought a row, as microseconds: bronze is partitioned by it."""
+    return F.unix_micros(loaded_at.cast("timestamp"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventcraft.session import written
+
 _POSITION_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
 # A group with a smaller share of the rows than this is left to one task, so there are at most 100,000 hot keys.
 HOT_SHARE = 1e-5
@@ -77,9 +79,9 @@ def number_within_groups(
 def sequential_numbers(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
     """Number rows within each key by a global range-partitioned sort.
 
-    The sorted, position-tagged rows are checkpointed so the positions are
-    fixed before they are joined with the per-task summary; a lost executor
-    then cannot renumber them.
+    The sorted, position-tagged rows are written to the shared folder, so the
+    positions are fixed before they are joined with the per-task summary; a lost
+    executor then cannot renumber them.
     """
     columns = df.columns
     tagged = df.orderBy(F.col(key).asc_nulls_first(), *order).select(
@@ -87,7 +89,7 @@ def sequential_numbers(df: DataFrame, key: str, order: list[Column], name: str)
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos"),
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = written(tagged, "numbered-rows")
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     summary = (
         tagged.groupBy("_pid", key)

@@ -152,6 +152,15 @@ def silver_events_rejected(validated: DataFrame, run_ts: dt.datetime | None = No
     )
 
 
+def silver_rows(validated: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The rows of both silver tables with the columns of both; ``rejected`` tells them apart."""
+    is_rejected = F.col("rejection_reason").isNotNull()
+    price = F.when(is_rejected | (F.col("event_type") == "purchase"), F.col("price"))
+    stamp = audit_stamp(run_ts)
+    return validated.withColumns({
+        "price": price, "rejected": is_rejected, "silver_created_at": stamp, "rejected_at": stamp})
+
+
 _UPPER, _LOWER = string.ascii_uppercase, string.ascii_lowercase
 
 

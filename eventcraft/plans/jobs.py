@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventcraft.operators import bronze as bronze_ops
 from eventcraft.operators import gold, incremental, marts, quality, validation
 from eventcraft.plans.models import EventModels
+from eventcraft.session import temporary_folders
 from eventcraft.sources import landing as landing_io
 from eventcraft.sources.warehouse import Warehouse
 
@@ -37,15 +38,40 @@ class RunResult:
     failed_checks: list = field(default_factory=list)
 
 
-def _publish_silver(wh: Warehouse, models: EventModels) -> None:
-    """Clean and rejected tables from one validation pass (the validated rows are persisted once)."""
-    validated = models.validated.persist()
-    try:
-        wh.publish(validation.silver_events_clean(validated, models.run_ts), "silver", "silver_events_clean",
-                   partition_by=["event_date"])
-        wh.publish(validation.silver_events_rejected(validated, models.run_ts), "silver", "silver_events_rejected")
-    finally:
-        validated.unpersist()
+def publish_silver(wh: Warehouse, models: EventModels) -> None:
+    """Clean and rejected tables from one validation pass and one write."""
+    wh.publish_split(
+        validation.silver_rows(models.validated, models.run_ts), "silver", "rejected",
+        {"false": ("silver_events_clean", validation.CLEAN_COLUMNS), "true": ("silver_events_rejected", validation.REJECTED_COLUMNS)},
+        partition_by=["event_date"])
+
+
+def publish_bronze(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | None) -> None:
+    """Type the whole raw table into bronze."""
+    rows = bronze_ops.bronze_events(raw, run_ts)
+    wh.publish(rows.withColumn("added_by", bronze_ops.added_by(F.col("loaded_at"))), "bronze", "bronze_events", ["added_by"])
+    _note_merged(wh, wh.table("bronze", "bronze_events"))
+
+
+def merge_new_loads(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | None) -> None:
+    """Type the raw loads that bronze lacks and merge them; partitions without changed events keep their files.
+
+    ``bronze.merged_loads`` holds the newest load merged so far and is written
+    last.  A merge that was stopped halfway is therefore done again in full.
+    """
+    if not wh.exists("bronze", "merged_loads"):
+        return publish_bronze(wh, raw, run_ts)
+    merged = wh.table("bronze", "merged_loads")
+    rows = bronze_ops.bronze_events(bronze_ops.filter_new_rows(raw, merged), run_ts)
+    new = wh.publish(rows.withColumn("added_by", bronze_ops.added_by(F.col("loaded_at"))), "bronze", "new_events")
+    until = merged.select(F.coalesce(F.max(bronze_ops.added_by(F.col("loaded_at"))), F.lit(0))).scalar()
+    target = wh.table("bronze", "bronze_events").where(F.col("added_by") <= until)
+    wh.replace_partitions(incremental.merge_changed_partitions(target, new, "added_by"), "bronze", "bronze_events", "added_by")
+    _note_merged(wh, merged.unionByName(new.select("loaded_at")))
+
+
+def _note_merged(wh: Warehouse, loads: DataFrame) -> None:
+    wh.publish(loads.select(F.max("loaded_at").alias("loaded_at")), "bronze", "merged_loads")
 
 
 def run_incremental(
@@ -67,12 +93,17 @@ def run_incremental(
     audit stamps.  Raises ``StaleSourceError`` when freshness is ``error``
     (unless ``enforce_freshness`` is off, e.g. for a backfill).
     """
+    with temporary_folders(spark):
+        return _run_incremental(spark, wh, raw, catalog, run_ts, as_of, landing, enforce_freshness)
+
+
+def _run_incremental(spark, wh, raw, catalog, run_ts, as_of, landing, enforce_freshness) -> RunResult:
     wh.ensure_layers()
     result = RunResult(freshness="error")
 
     if landing is not None:
         state = wh.location("raw", "landing_state")
-        rows = wh.stored_at("raw", "raw_events") if wh.exists("raw", "raw_events") else f"{state}/rows"
+        rows = wh.stored_at("raw", "raw_events")
         earlier = landing_io.read_raw_folder(spark, rows).select("loaded_at")
         if raw is not None:
             earlier = earlier.unionAll(raw.select("loaded_at"))
@@ -84,7 +115,7 @@ def run_incremental(
         )
         loaded = landing_io.read_raw_folder(spark, rows)
         if not loaded.isEmpty():
-            wh.point("raw", "raw_events", rows)
+            wh.point("raw", "raw_events", rows, landing_io.RAW_SCHEMA, ["batch_id"])
         raw = loaded if raw is None else raw.unionByName(loaded)
     if raw is None:
         raise ValueError("no raw table: pass raw rows or a landing folder")
@@ -99,14 +130,7 @@ def run_incremental(
     if result.freshness == "error" and enforce_freshness:
         raise StaleSourceError(f"newest raw load is too old at {as_of}")
 
-    target = wh.table("bronze", "bronze_events") if wh.exists("bronze", "bronze_events") else None
-    new_rows = bronze_ops.bronze_events(bronze_ops.filter_new_rows(raw, target), run_ts)
-    if target is None:
-        wh.publish(new_rows, "bronze", "bronze_events")
-    else:
-        merged = incremental.merge_upsert(target, new_rows, "event_id", on_ambiguous="latest")
-        wh.publish(merged, "bronze", "bronze_events")
-
+    merge_new_loads(wh, raw, run_ts)
     publish_models(wh, products, run_ts)
 
     # One row per declared check (a fixed, small number), evaluated once.
@@ -114,7 +138,7 @@ def run_incremental(
     rows = checks.collect()
     result.checks = spark.createDataFrame(rows, checks.schema)
     result.failed_checks = [r.asDict() for r in rows if r["status"] != "pass"]
-    wh.remove_replaced()
+    wh.clear_replaced()
     return result
 
 
@@ -124,32 +148,39 @@ def erase_users(
     """Erase users from the raw table and rebuild all that was made from it; row counts before and after.
 
     Bronze is typed anew from the remaining raw rows, so another user's copy of
-    an event id may become clean.  Replaced versions written by ``wh`` are
-    deleted; versions and loader files of earlier processes stay in the
-    warehouse folder until its owner deletes them.  Set ``spark.cleaner.referenceTracking.cleanCheckpoints`` to true, so
-    that Spark deletes its checkpoints of ranked rows too.
+    an event id may become clean.  Replaced copies of the tables are emptied;
+    no file of the warehouse holds the users afterwards.  Staged files are not
+    touched.
     """
+    with temporary_folders(spark):
+        return _erase_users(spark, wh, user_ids, run_ts)
+
+
+def _erase_users(spark: SparkSession, wh: Warehouse, user_ids: Sequence[str], run_ts: dt.datetime) -> DataFrame:
     before = _row_counts(wh)
     raw = wh.table("raw", "raw_events")
     by_batch = [c for c in raw.columns if c == "batch_id"]  # the loader adds its batches beside the kept ones
     wh.publish(bronze_ops.without_users(raw, user_ids), "raw", "raw_events", partition_by=by_batch)
     publish_from_raw(wh, run_ts)
     after = _row_counts(wh)
-    wh.remove_replaced()
+    # Rows of the last load may hold the users too.
+    if wh.exists("bronze", "new_events"):
+        wh.publish(wh.table("bronze", "new_events").limit(0), "bronze", "new_events")
+    wh.clear_replaced()
     return spark.createDataFrame(
         [(name, before[name], after[name]) for name in before], "table_name string, rows_before bigint, rows_after bigint")
 
 
 def publish_from_raw(wh: Warehouse, run_ts: dt.datetime) -> None:
     """Type the whole raw table into bronze, then publish silver, marts and gold."""
-    wh.publish(bronze_ops.bronze_events(wh.table("raw", "raw_events"), run_ts), "bronze", "bronze_events")
+    publish_bronze(wh, wh.table("raw", "raw_events"), run_ts)
     publish_models(wh, wh.table("seeds", "products"), run_ts)
 
 
 def publish_models(wh: Warehouse, products: DataFrame, run_ts: dt.datetime) -> None:
     """Silver, marts and gold, each built from the published tables before it."""
     models = EventModels(wh.table("bronze", "bronze_events"), products=products, run_ts=run_ts)
-    _publish_silver(wh, models)
+    publish_silver(wh, models)
     models.use(clean=wh.table("silver", "silver_events_clean"))
     for name in MARTS:
         by_date = ["event_date"] if name.startswith("fact_") else []
@@ -189,7 +220,7 @@ def run_full_refresh(spark: SparkSession, wh: Warehouse, raw: DataFrame, run_ts:
     wh.ensure_layers()
     wh.publish(bronze_ops.bronze_events(raw, run_ts), "bronze", "bronze_events")
     models = EventModels(wh.table("bronze", "bronze_events"), run_ts=run_ts)
-    _publish_silver(wh, models)
+    publish_silver(wh, models)
     clean = wh.table("silver", "silver_events_clean")
     facts = gold.fact_flags(clean)
     reports = {

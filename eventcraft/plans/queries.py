@@ -84,21 +84,14 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write clean and rejected tables from one validation pass."""
-    models = _models(spark, tables_dir)
-    wh = _warehouse(spark, "silver")
-    validated = models.validated.persist()
-    try:
-        clean = wh.publish(
-            validation.silver_events_clean(validated, DEFAULT_RUN_TS), "silver", "silver_events_clean",
-            partition_by=["event_date"],
-        )
-        rejected = wh.publish(
-            validation.silver_events_rejected(validated, DEFAULT_RUN_TS), "silver", "silver_events_rejected"
-        )
-    finally:
-        validated.unpersist()
-    return clean, rejected
+    return _silver_tables(_warehouse(spark, "silver"), _models(spark, tables_dir))
+
+
+def _silver_tables(wh: Warehouse, models: EventModels) -> tuple[DataFrame, DataFrame]:
+    """The clean and the rejected table, published together."""
+    jobs.publish_silver(wh, models)
+    return (wh.table("silver", "silver_events_clean").select(*validation.CLEAN_COLUMNS),
+            wh.table("silver", "silver_events_rejected").select(*validation.REJECTED_COLUMNS))
 
 
 def silver_events_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,12 +176,17 @@ def funnel_by_device_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sizes of bronze, clean, rejected, both facts and the daily metrics, in one row."""
+    """Sizes of bronze, clean, rejected, both facts and the daily metrics, in one row.
+
+    Everything is counted on the published silver tables, so events are validated once.
+    """
     models = _models(spark, tables_dir)
+    clean, rejected = _silver_tables(_warehouse(spark, "silver"), models)
+    models.use(clean=clean)
     return gold_ops.layer_row_counts({
         "bronze": models.bronze,
-        "clean": models.clean,
-        "rejected": models.rejected,
+        "clean": clean,
+        "rejected": rejected,
         "fact_event": models.fact_events,
         "fact_purchase": models.fact_purchases,
         "daily_metric": models.gold_daily_metrics,

@@ -12,8 +12,10 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +57,33 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_collecting: list[list[str]] = []
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the shared working folder for one run of one job."""
-    return f"{shared_dir(spark)}/eventcraft/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/eventcraft/{label}-{uuid.uuid4().hex[:12]}"
+    for made in _collecting:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete the run folders made inside the block when it ends; take a folder off the list to keep it."""
+    made: list[str] = []
+    _collecting.append(made)
+    try:
+        yield made
+    finally:
+        _collecting.remove(made)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a run folder and read it back, so that a lost executor never repeats the steps before."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,19 +1,21 @@
 """Published tables in layer namespaces (bronze, silver, marts, gold, ...).
 
-Each layer is a catalog database and each table a Parquet table in it.
-Publishing writes the new contents to a fresh folder first and repoints the
-table only after that write succeeded, so readers never see a half-written
-table and a table can be rebuilt from a query that reads it (which Spark
-forbids for an in-place overwrite).  Replaced versions stay readable until
-``remove_replaced`` deletes those that the same ``Warehouse`` object wrote.
+Each layer is a catalog database and each table a Parquet table in it.  A table
+has two folders, ``a`` and ``b``.  Publishing writes the new contents to the one
+that is not in use and repoints the table only after that write succeeded, so
+readers never see a half-written table and a table can be rebuilt from a query
+that reads it.  Whoever publishes next, in this process or another, writes over
+the older folder, so replaced copies never pile up.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 LAYERS = ("raw", "bronze", "silver", "marts", "gold", "seeds", "snapshots")
 
@@ -23,7 +25,7 @@ class Warehouse:
 
     ``prefix`` is prepended to each layer's database name; it lets several
     independent warehouses live in one session (e.g. a replay next to the
-    production build).
+    production build).  Only one job may publish a table at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -31,7 +33,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._written: dict[str, list[str]] = {}  # table name -> version folders written by this object
+        self._replaced: dict[str, StructType] = {}  # older folder of each table published here -> schema
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -61,51 +63,80 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def stored_at(self, layer: str, table: str) -> str:
-        """The folder that holds the current version of a table."""
+        """The folder that holds a table's rows, or will hold its first ones."""
+        if not self.exists(layer, table):
+            return f"{self.location(layer, table)}/a"
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
         return details.where("col_name = 'Location'").first()["data_type"]
 
-    def publish(
-        self,
-        df: DataFrame,
-        layer: str,
-        table: str,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Replace ``layer.table`` with ``df`` once it is fully written; return the published table.
+    def _write(self, df: DataFrame, folder: str, used: str | None, partition_by: Sequence[str]) -> str:
+        """Write ``df`` to that one of a table's two folders which is not ``used``, over what it held before.
 
         Rows are gathered by the partition columns before they are written, so
         a partition gets a few files of even size rather than one from each task.
         """
-        self.ensure_layers([layer])
-        path = f"{self.location(layer, table)}/v-{uuid.uuid4().hex}"
-        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
+        in_a = used is not None and f"/{folder.rsplit('/', 1)[-1]}/a" in used
+        path, other = (f"{folder}/b", f"{folder}/a") if in_a else (f"{folder}/a", f"{folder}/b")
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.point(layer, table, path)
-        self._written.setdefault(self.name(layer, table), []).append(path)
+        self._replaced.pop(path, None)
+        if used:
+            self._replaced[other] = df.schema
+        return path
+
+    def publish(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace ``layer.table`` with ``df`` once it is fully written; return the published table."""
+        self.ensure_layers([layer])
+        used = self.stored_at(layer, table) if self.exists(layer, table) else None
+        path = self._write(df, self.location(layer, table), used, partition_by)
+        self.point(layer, table, path, df.schema, partition_by)
         return self.table(layer, table).select(*df.columns)
 
-    def remove_replaced(self) -> list[str]:
-        """Delete the table versions that this object wrote and has replaced since; return their folders.
+    def publish_split(self, df: DataFrame, layer: str, by: str, tables: Mapping[str, tuple[str, Sequence[str]]],
+                      partition_by: Sequence[str] = ()) -> None:
+        """Publish several tables of one layer from a single write of ``df``.
 
-        Call it when no query reads them any more.  Versions written by other
-        processes are left alone.
+        ``tables`` gives, for each value of the column ``by``, the table that
+        takes the rows with it, and the columns of that table.
         """
-        removed = []
-        for versions in self._written.values():
-            while len(versions) > 1:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(versions.pop(0))
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-                removed.append(path.toString())
-        return removed
-
-    def point(self, layer: str, table: str, path: str) -> None:
+        self.ensure_layers([layer])
+        names = [name for name, _ in tables.values()]
+        used = self.stored_at(layer, names[0]) if self.exists(layer, names[0]) else None
+        path = self._write(df, self.location(layer, "-".join(names)), used, [by, *partition_by])
+        for value, (name, columns) in tables.items():
+            self.point(layer, name, f"{path}/{by}={value}", StructType([df.schema[c] for c in columns]), partition_by)
+
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: str) -> None:
+        """Replace the partitions that ``df`` has rows for; all others keep their files.
+
+        A stopped call may leave some of these partitions replaced and others not.
+        """
+        (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(self.stored_at(layer, table)))
+        self.spark.catalog.refreshTable(self.name(layer, table))
+
+    def clear_replaced(self) -> list[str]:
+        """Empty the older folders of all tables published by this object; return them.
+
+        Call it when no query reads the replaced copies any more.
+        """
+        cleared = list(self._replaced)
+        for path, schema in self._replaced.items():
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        self._replaced.clear()
+        return cleared
+
+    def point(self, layer: str, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Let ``layer.table`` name the Parquet files in ``path``."""
         name = self.name(layer, table)
         if self.exists(layer, table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            if set(self.table(layer, table).columns) == set(schema.names):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        schema = StructType([StructField(c.name, c.dataType) for c in schema])
+        parted = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {parted} LOCATION '{path}'")

@@ -4,13 +4,15 @@ import datetime as dt
 import glob
 import gzip
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventcraft.functions.numeric import id_number
 from eventcraft.functions.payload import try_event_timestamp, try_price
-from eventcraft.operators import analytics, bronze, marts
+from eventcraft.operators import analytics, bronze, incremental, marts
 from eventcraft.plans import jobs
 from eventcraft.plans.models import EventModels
 from eventcraft.sources import landing
@@ -27,6 +29,12 @@ def put(folder, name, *lines):
         file.write("\n".join(x if isinstance(x, str) else json.dumps(x) for x in lines) + "\n")
 
 
+def holding(text, folder):
+    """Files below ``folder`` whose rows hold ``text`` in any column."""
+    files = [f for f in glob.glob(f"{folder}/**/*.parquet", recursive=True) if os.path.isfile(f)]
+    return [f for f in files if text in str(pq.ParquetFile(f).read().to_pylist())]
+
+
 def ids(raw):
     return sorted(json.loads(r["raw_event"])["event_id"] for r in raw.collect())
 
@@ -37,6 +45,7 @@ def test_a_day_with_a_bad_file_lands_whole_once_it_is_replaced(spark, tmp_path):
 
     def load():
         failures = landing.load_raw(spark, str(staged), *[str(tmp_path / x) for x in ("rows", "log", "failures")])
+        assert all(f["files"] == ["events_2026-06-14_0001.jsonl.gz"] for f in failures)
         return len(failures), ids(landing.read_raw_folder(spark, str(tmp_path / "rows")))
 
     assert load() == (0, [])
@@ -44,11 +53,13 @@ def test_a_day_with_a_bad_file_lands_whole_once_it_is_replaced(spark, tmp_path):
     put(staged, "2026-06-14_0001", '{"event_id": "cut off')
     put(staged, "2026-06-13_0000", event(event_id="other day"))
     assert load() == (1, ["other day"])
+    (staged / "events_2026-06-14_0003.jsonl").write_text("")
     put(staged, "2026-06-14_0002", event(event_id="b"))
     assert load() == (1, ["other day"])
     put(staged, "2026-06-14_0001", event(event_id="c"))
-    assert load() == (0, ["a", "b", "c", "other day"])
-    assert load() == (0, ["a", "b", "c", "other day"])
+    (staged / "events_2026-06-14_0003.jsonl").write_text(json.dumps(event(event_id="d")))
+    assert load() == (0, ["a", "b", "c", "d", "other day"])
+    assert load() == (0, ["a", "b", "c", "d", "other day"])
 
 
 def test_daily_job_takes_late_files_and_stops_on_stale_data(spark, tmp_path):
@@ -93,6 +104,9 @@ def test_strict_texts_and_numbers(spark):
     rows = texts.select(try_price(F.col("price")), try_event_timestamp(F.col("at")), id_number(F.col("id"))).collect()
     assert [x is None for x in rows[0]] == [True, True, False] and None not in rows[1]
     assert [r[2] for r in rows] == [12, 13]
+    exact = ['{"event_id": 12.50, "user_id": 1E2, "price": 0.125%s1}' % ("0" * 40), '{"event_id": 7, "props": {"price": 9.0}, "price": "1.5"}']
+    rows = bronze.bronze_events(raw_rows(spark, exact)).orderBy("event_id").collect()
+    assert [(r["event_id"], r["user_id"], str(r["price"])) for r in rows] == [("12.50", "1E2", "0.13"), ("7", None, "1.50")]
     raw = raw_rows(spark, ['{"event_id": "a", "price": 1e3}', '{"event_id": "b", "price": 1000.0}'])
     assert [r["price"] is None for r in bronze.bronze_events(raw).orderBy("event_id").collect()] == [True, False]
 
@@ -129,7 +143,7 @@ def test_erased_users_stay_away_and_loading_goes_on(spark, tmp_path):
     assert all(r["rows_before"] == r["rows_after"] == counts[r["table_name"]][1] for r in again)
     stored = " ".join(r["raw_event"] for r in wh.table("raw", "raw_events").collect())
     assert "gone" not in stored and "kept" in stored
-    assert len(glob.glob(f"{tmp_path}/wh/silver/silver_events_clean/*")) == 1
+    assert not holding("gone", tmp_path / "wh")
     put(staged, "2026-06-15_0000", event(event_id="c"))
     assert run() == ["a", "c"]
 
@@ -143,3 +157,37 @@ def test_later_file_days_load_later(spark, tmp_path):
     raw = landing.read_raw_folder(spark, str(tmp_path / "rows"))
     assert [r["loaded_at"] for r in raw.orderBy("loaded_at").collect()] == [AS_OF, AS_OF + dt.timedelta(microseconds=2)]
     assert EventModels(bronze.bronze_events(raw)).clean.first()["session_id"] == "15"
+
+
+def parquet_files(folder):
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_merges_rewrite_only_partitions_with_changed_events(spark, tmp_path):
+    wh = Warehouse.isolated(spark, str(tmp_path), "merge")
+    loads = [AS_OF + dt.timedelta(days=i) for i in range(4)]
+    raw = raw_rows(spark, [event(event_id="a"), event(event_id="a"), event(event_id=None)], loads[0])
+    raw = raw.unionAll(raw_rows(spark, [event(event_id="b")], loads[1])).unionAll(raw_rows(spark, [event(event_id="c")], loads[2]))
+    jobs.merge_new_loads(wh, raw, AS_OF)
+    before = parquet_files(wh.stored_at("bronze", "bronze_events").removeprefix("file:"))
+    raw = raw.unionAll(raw_rows(spark, [event(event_id="b", country="FR"), event(event_id="d")], loads[3]))
+    target, source = (bronze.bronze_events(raw.where(c), AS_OF) for c in (F.col("loaded_at") < loads[3], F.col("loaded_at") == loads[3]))
+    wanted = incremental.merge_upsert(target, source, on_ambiguous="latest")
+    for _ in range(2):
+        jobs.merge_new_loads(wh, raw, AS_OF)
+        found = wh.table("bronze", "bronze_events").select(*wanted.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+    after = parquet_files(wh.stored_at("bronze", "bronze_events").removeprefix("file:"))
+    assert len(before) == 3 and len(after) == 4 and len(before.items() & after.items()) == 2
+
+
+def test_replaced_copies_do_not_pile_up(spark, tmp_path):
+    for n in range(4):
+        wh = Warehouse(spark, str(tmp_path), prefix="copies_")
+        wh.publish(spark.range(n, n + 1), "gold", "numbers")
+        wh.publish_split(spark.range(n, n + 2).selectExpr("id", "id = 3 AS odd"), "gold", "odd", {"true": ("three", ["id"]), "false": ("rest", ["id"])})
+        assert wh.table("gold", "numbers").first()[0] == n
+        assert wh.table("gold", "three").count() + wh.table("gold", "rest").count() == 2
+        wh.clear_replaced()
+        files = [f for f in glob.glob(f"{tmp_path}/gold/numbers/*/*.parquet") if pq.ParquetFile(f).metadata.num_rows]
+        assert len(files) == 1
