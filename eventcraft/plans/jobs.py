@@ -18,7 +18,7 @@ from eventcraft.operators import gold, incremental, marts, quality, validation
 from eventcraft.plans.models import EventModels
 from eventcraft.session import temporary_folders
 from eventcraft.sources import landing as landing_io
-from eventcraft.sources.warehouse import Warehouse
+from eventcraft.sources.warehouse import Warehouse, for_each_table
 
 MARTS = ("dim_users", "dim_products", "dim_dates", "fact_events", "fact_purchases")
 GOLD = ("gold_daily_metrics", "gold_events_by_type_daily", "gold_revenue_by_country_daily",
@@ -182,12 +182,10 @@ def publish_models(wh: Warehouse, products: DataFrame, run_ts: dt.datetime) -> N
     models = EventModels(wh.table("bronze", "bronze_events"), products=products, run_ts=run_ts)
     publish_silver(wh, models)
     models.use(clean=wh.table("silver", "silver_events_clean"))
-    for name in MARTS:
-        by_date = ["event_date"] if name.startswith("fact_") else []
-        wh.publish(getattr(models, name), "marts", name, partition_by=by_date)
+    for_each_table(lambda name: wh.publish(
+        getattr(models, name), "marts", name, partition_by=["event_date"] if name.startswith("fact_") else []), MARTS)
     models.use(fact_events=wh.table("marts", "fact_events"), fact_purchases=wh.table("marts", "fact_purchases"))
-    for name in GOLD:
-        wh.publish(getattr(models, name), "gold", name)
+    for_each_table(lambda name: wh.publish(getattr(models, name), "gold", name), GOLD)
 
 
 def _row_counts(wh: Warehouse) -> dict[str, int]:
@@ -229,6 +227,5 @@ def run_full_refresh(spark: SparkSession, wh: Warehouse, raw: DataFrame, run_ts:
         "revenue_by_country_all_activity": gold.revenue_by_country_all_activity(clean, run_ts),
         "gold_conversion_funnel_daily": gold.gold_conversion_funnel_daily(gold.user_daily_flags(facts), run_ts),
     }
-    for name, df in reports.items():
-        wh.publish(df, "gold", name)
+    for_each_table(lambda name: wh.publish(reports[name], "gold", name), reports)
     return wh.table("gold", "daily_metrics_single_pass")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from eventcraft.operators import analytics, approx, faults, incremental, profiling, purchases, quality, validation
 from eventcraft.operators import bronze as bronze_ops
 from eventcraft.operators import gold as gold_ops
+from eventcraft.operators import identities, journeys, recommendations
 from eventcraft.operators import marts as marts_ops
-from eventcraft.plans import jobs
+from eventcraft.plans import daily_refresh, jobs
 from eventcraft.sources import export, landing
 from eventcraft.sources.tables import stream_table
 from eventcraft.streaming import raw_stream
@@ -31,6 +32,9 @@ DEFAULT_RUN_TS = dt.datetime(2026, 1, 22, 8, 0, 0, tzinfo=dt.timezone.utc)
 # Boundary between the "already built" and the "new" raw loads.
 DEFAULT_SPLIT = dt.datetime(2026, 1, 1, 0, 0, 0)
 
+# Recommendations are learned from the events before this time and measured on those after it.
+DEFAULT_CUTOFF = dt.datetime(2026, 1, 12, 0, 0, 0)
+
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table of the folder."""
@@ -219,6 +223,24 @@ def replay_bronze_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.replay_by_load(_bronze_table(spark, tables_dir))
 
 
+def clean_change_feed(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
+    """What each load changed among the clean events: first the loads before ``split``, then the others, then nothing new."""
+    wh, bronze = _warehouse(spark, "change_feed"), _bronze_table(spark, tables_dir)
+    daily_refresh.extend_change_feed(wh, bronze.where(F.col("loaded_at") < F.lit(split)))
+    daily_refresh.extend_change_feed(wh, bronze)
+    return daily_refresh.extend_change_feed(wh, bronze)
+
+
+def refresh_changed_days(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
+    """Daily metrics after a first build and a refresh for each later load, with the load that last changed each date."""
+    wh, bronze = _warehouse(spark, "daily_refresh"), _bronze_table(spark, tables_dir)
+    daily_refresh.publish_days(wh, bronze.where(F.col("loaded_at") < F.lit(split)), DEFAULT_RUN_TS)
+    for _ in range(2):
+        daily_refresh.refresh_changed_days(wh, bronze, DEFAULT_RUN_TS)
+    table = wh.table("gold", "gold_daily_metrics")
+    return table.select("event_date", *[c for c in table.columns if c not in ("event_date", "gold_created_at", "refreshed_by")], "refreshed_by")
+
+
 # ---------------------------------------------------------------- silver reports
 
 
@@ -302,6 +324,29 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.products_bought_together(_models(spark, tables_dir).fact_purchases)
 
 
+def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.purchase_journeys(_models(spark, tables_dir).fact_events)
+
+
+def search_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.search_conversion(journeys.searches(_raw(spark, tables_dir)), _models(spark, tables_dir).fact_events)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Ten products for each user, learned from the events before ``cutoff``.
+
+    How often the lists were right afterwards, and how often the most bought
+    products would have been, is published as ``gold.recommendation_hit_rates``.
+    """
+    wh = _warehouse(spark, "recommendations")
+    facts = wh.publish(_models(spark, tables_dir).fact_events, "marts", "fact_events")
+    known = wh.publish(recommendations.user_products(recommendations.before(facts, cutoff)), "marts", "user_products")
+    lists = wh.publish(recommendations.recommend_products(known), "gold", "recommended_products")
+    later = facts.where(F.col("is_purchase") & (F.col("event_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")))
+    wh.publish(recommendations.hit_rates(lists, known, later), "gold", "recommendation_hit_rates")
+    return lists
+
+
 # ---------------------------------------------------------------- activity reports
 
 
@@ -333,6 +378,10 @@ def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekly_retention_cohorts(_models(spark, tables_dir).clean)
 
 
+def link_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identities.link_user_identities(_models(spark, tables_dir).clean)
+
+
 def user_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.user_purchase_summary(_models(spark, tables_dir).fact_purchases)
 

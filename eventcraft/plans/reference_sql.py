@@ -40,7 +40,7 @@ payload AS (
   SELECT CASE WHEN json_valid(raw_event) THEN raw_event END AS j, source_filename, loaded_at FROM {source}
 ),
 fields AS (
-  SELECT {fields},
+  SELECT {fields}, j,
     json_extract_string(j, '$.event_timestamp') AS ts_text,
     json_extract_string(j, '$.price') AS price_text,
     source_filename, loaded_at
@@ -578,6 +578,8 @@ def reference_sql() -> dict[str, str]:
             "ELSE 'pass' END AS status FROM raw_events"),
     }
     sql.update(_incremental_sql())
+    sql.update(_user_report_sql())
+    sql.update(_change_sql())
     return sql
 
 
@@ -641,3 +643,79 @@ def _incremental_sql() -> dict[str, str]:
         "run_full_refresh": full_pipeline,
         "restated_days": restated,
     }
+
+
+_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+
+def _user_report_sql() -> dict[str, str]:
+    """Journeys, searches and identities, each stated through the rows that belong together."""
+    return {
+        "purchase_journeys": _pipeline("""
+, p AS (
+  SELECT *, (SELECT max(q.event_timestamp) FROM fact_events q WHERE q.is_purchase AND q.user_id = f.user_id
+    AND q.product_id = f.product_id AND q.event_timestamp < f.event_timestamp) AS earlier
+  FROM fact_events f WHERE is_purchase
+)
+SELECT p.event_id, p.user_id, p.product_id, p.event_timestamp, count(*) FILTER (WHERE s.is_product_view),
+  count(*) FILTER (WHERE s.is_add_to_cart), min(s.event_timestamp) FILTER (WHERE s.is_product_view),
+  min(s.event_timestamp) FILTER (WHERE s.is_add_to_cart),
+  epoch_us(p.event_timestamp - min(s.event_timestamp)) // 1000000
+FROM p LEFT JOIN fact_events s ON s.user_id = p.user_id AND s.product_id = p.product_id
+  AND (s.is_product_view OR s.is_add_to_cart) AND s.event_timestamp <= p.event_timestamp
+  AND (p.earlier IS NULL OR s.event_timestamp > p.earlier)
+GROUP BY p.event_id, p.user_id, p.product_id, p.event_timestamp"""),
+        "search_conversion": _pipeline(f"""
+, texts AS (
+  SELECT *, trim(regexp_replace(json_extract_string(j, '$.query'), ' +', ' ', 'g'), ' ') AS words FROM typed
+  WHERE json_type(j, '$.query') = 'VARCHAR'
+), searches AS (
+  SELECT DISTINCT user_id, session_id, ts, translate(words, {_LOWER}) AS term FROM texts
+  WHERE event_type = 'search' AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL AND words <> ''
+)
+SELECT term, count(*), count(DISTINCT user_id),
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact_events f WHERE f.is_product_view AND f.user_id = s.user_id
+    AND f.session_id = s.session_id AND f.event_timestamp >= s.ts)),
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact_events f WHERE f.is_purchase AND f.user_id = s.user_id
+    AND f.session_id = s.session_id AND f.event_timestamp >= s.ts))
+FROM searches s GROUP BY term"""),
+        "link_user_identities": _pipeline("""
+, seen AS (SELECT DISTINCT user_id, session_id FROM clean WHERE trim(user_id, ' ') <> ''),
+shared AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM seen a JOIN seen b USING (session_id) WHERE trim(session_id, ' ') <> ''),
+reached AS (
+  SELECT DISTINCT user_id AS a, user_id AS b FROM seen UNION SELECT r.a, s.b FROM reached r JOIN shared s ON r.b = s.a
+)
+SELECT a, min(b), count(*) FROM reached GROUP BY a""").replace("WITH", "WITH RECURSIVE", 1),
+    }
+
+
+def _change_sql() -> dict[str, str]:
+    """The clean events after every load, each built from all rows up to it, and how they differ from load to load."""
+    payload = "user_id, session_id, event_type, event_timestamp, country, device, product_id, price"
+    states = f"""
+, loads AS (SELECT loaded_at AS load, row_number() OVER (ORDER BY loaded_at) AS n FROM (SELECT DISTINCT loaded_at FROM bronze)),
+copies AS (
+  SELECT l.n, b.*, row_number() OVER (PARTITION BY l.n, event_id ORDER BY {_RANK_ORDER}) AS copy
+  FROM loads l JOIN bronze b ON b.loaded_at <= l.load
+),
+states AS (
+  SELECT n, event_id, event_date, user_id, session_id, event_type, event_timestamp, country, device, product_id,
+    CASE WHEN event_type = 'purchase' THEN price END AS price, source_filename, loaded_at
+  FROM copies WHERE copy = 1 AND CASE {ROW_RULES} END IS NULL
+),
+earlier AS (SELECT * REPLACE (n + 1 AS n) FROM states)"""
+    now, before = (", ".join(f"{t}.{c}" for c in payload.split(", ")) for t in ("a", "b"))
+    return {
+        "clean_change_feed": _pipeline(f"""{states}
+SELECT l.load, coalesce(a.event_id, b.event_id),
+  CASE WHEN b.event_id IS NULL THEN 'insert' WHEN a.event_id IS NULL THEN 'delete' ELSE 'update' END, {now}
+FROM states a FULL JOIN earlier b ON a.n = b.n AND a.event_id = b.event_id JOIN loads l ON l.n = coalesce(a.n, b.n)
+WHERE a.event_id IS NULL OR b.event_id IS NULL OR row({now}) IS DISTINCT FROM row({before})"""),
+        "refresh_changed_days": _pipeline(f""",{GOLD_DAILY}{states},
+changed AS (
+  (SELECT * FROM states EXCEPT SELECT * FROM earlier) UNION ALL (SELECT * FROM earlier EXCEPT SELECT * FROM states)
+)
+SELECT g.* EXCLUDE (gold_created_at), (
+  SELECT max(l.load) FROM changed c JOIN loads l USING (n) WHERE c.event_date = g.event_date AND l.load >= {SPLIT})
+FROM gold_daily_metrics g"""),
+    }

@@ -11,15 +11,23 @@ the older folder, so replaced copies never pile up.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+# Independent tables written at the same time.
+WRITERS = 4
 LAYERS = ("raw", "bronze", "silver", "marts", "gold", "seeds", "snapshots")
 
 
+def for_each_table(write: Callable[[str], object], tables: Iterable[str]) -> None:
+    """Call ``write`` for several tables at once, so that small tables don't wait for each other's tasks."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(write, tables))
+
+
 class Warehouse:
     """Tables under ``root``, registered in the session catalog.
 
@@ -108,14 +116,18 @@ class Warehouse:
         for value, (name, columns) in tables.items():
             self.point(layer, name, f"{path}/{by}={value}", StructType([df.schema[c] for c in columns]), partition_by)
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: str) -> None:
-        """Replace the partitions that ``df`` has rows for; all others keep their files.
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, by: str, emptied: Iterable = ()) -> None:
+        """Replace the partitions that ``df`` has rows for, and empty those in ``emptied``; all others keep their files.
 
-        A stopped call may leave some of these partitions replaced and others not.
+        A stopped call may leave some partitions replaced and others not.
         """
-        (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(self.stored_at(layer, table)))
-        self.spark.catalog.refreshTable(self.name(layer, table))
+        name = self.name(layer, table)
+        (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(by).parquet(self.stored_at(layer, table)))
+        for value in emptied:
+            rows = self.spark.createDataFrame([], StructType([c for c in self.table(layer, table).schema if c.name != by]))
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{by}` = '{value}') SELECT * FROM {{rows}}", rows=rows)
+        self.spark.catalog.refreshTable(name)
 
     def clear_replaced(self) -> list[str]:
         """Empty the older folders of all tables published by this object; return them.
