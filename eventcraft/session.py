@@ -82,8 +82,22 @@ def temporary_folders(spark: SparkSession) -> Iterator[list[str]]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a run folder and read it back, so that a lost executor never repeats the steps before."""
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a run folder and read it back.
+
+    Later steps then start from files that every executor can reach, so a lost
+    executor never sends the job back past this point.  The shuffle files that
+    produced the table are dropped as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
