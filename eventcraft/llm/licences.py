@@ -129,12 +129,13 @@ RULES.append(("All-Rights-Reserved", ["all-rights"]))
 
 # What stands before a licence's name in a statement, such as "This project is licensed under the" or "License:".
 _UNDER = (
-    "(?:(?!(?:if|unless|whether|until|not|no|nothing|none) )(?:[a-z0-9]+ ){1,5}?(?:is|are) )?(?:also |dual )*"
+    "(?:(?!(?:if|unless|whether|until|not|no|nothing|none) )(?:[a-z0-9]+ ){1,5}?(?:is|are) )?(?:also |dual )*+"
     "(?:(?:licensed|released|distributed|published|available|provided|offered|shared)(?: and (?:licensed|released|distributed))?"
     " under|(?:covered|governed) by) (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
     "|(?:spdx )?licen[sc]e(?: identifier)? ")
+# Repeated groups keep what they matched (``*+``): otherwise each repetition would take room on the stack.
 # A further licence directly after one that was found.
-_NEXT = " (?:licen[sc]es? )?(?:and |or )+(?:the )?"
+_NEXT = " (?:licen[sc]es? )?(?:and |or )++(?:the )?"
 _LICENCE = "(?: (?:public )?licen[sc]es?)?"
 # What may follow a statement.
 _AFTER = "(?=\n| (?:and|or|see|with|the license|you|copyright|which|as|for details|in the) )"
@@ -158,7 +159,7 @@ def _normalised(text: Column) -> Column:
     """Lower-case words; a line feed stands for the end of a line or sentence, comment marks are gone."""
     text = F.regexp_replace(F.concat(F.lit("\n"), text, F.lit("\n")), r"[.!?:;](?=\s)", "\n")
     text = F.regexp_replace(F.regexp_replace(text, r"(?<=[0-9])\+", " or later"), r"[^a-z0-9\n]+", " ")
-    return F.regexp_replace(text, r" ?\n[ \n]*(?:(?:dnl|rem)(?: |(?=\n))[ \n]*)*", "\n")
+    return F.regexp_replace(text, r" ?\n[ \n]*+(?:(?:dnl|rem)(?: |(?=\n))[ \n]*+)*+", "\n")
 
 
 def _identifier(found: Column) -> Column:
@@ -172,7 +173,9 @@ def _named(ids: Column) -> Column:
         text = F.lit("<" + "><".join(rule) + ">")
         named.append(F.when(F.contains(left, text), F.lit(licence)))
         left = F.replace(left, text, F.lit("|"))
-    return F.array_distinct(F.array_compact(F.array(*named)))
+    # "All rights reserved" also stands above the text of other licences.
+    return let(F.array_distinct(F.array_compact(F.array(*named))), lambda found: F.when(
+        F.size(found) > 1, F.array_remove(found, "All-Rights-Reserved")).otherwise(found))
 
 
 def licence_statements(docs: DataFrame) -> DataFrame:
