@@ -80,9 +80,13 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known, ahead = sorted(found), 0
+    reach = 0  # end of the known secrets that begin before the string at hand ends
     for m in LONG.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and is_random(m[0], encoding):
+        while ahead < len(known) and known[ahead][0] < m.end():
+            reach = max(reach, known[ahead][2])
+            ahead += 1
+        if reach <= m.start() and is_random(m[0], encoding):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -118,13 +122,24 @@ def scan_secrets(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(scan, docs.schema)
 
 
+def masked(text: str, spans: list[dict], mask: str) -> str:
+    """``text`` with ``mask`` in place of its spans, which are in order of their starts."""
+    pieces, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            pieces += [text[at:span["start"]], mask]
+        at = max(at, span["end"])
+    return "".join([*pieces, text[at:]])
+
+
 def redact(scanned: DataFrame, mask: str = "[removed]") -> DataFrame:
     """Replace every span of ``secrets`` in ``text`` with ``mask``; overlapping spans become one."""
-    pieces = F.aggregate(
-        F.col("secrets"), F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda state, s: F.struct(
-            F.when(s["start"] < state["at"], state["done"]).otherwise(F.concat(
-                state["done"], F.substring("text", state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).alias("done"),
-            F.greatest(state["at"], s["end"]).alias("at")),
-        lambda state: F.concat(state["done"], F.substring("text", state["at"] + 1, F.length("text"))))
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, pieces).otherwise(F.col("text")))
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                masked(text.as_py(), spans.as_py(), mask) if len(spans.values or ()) else text.as_py()
+                for text, spans in zip(batch["text"], batch["secrets"])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, batch["text"].type) if n == "text" else batch[n] for n in batch.schema.names], batch.schema.names)
+
+    return scanned.mapInArrow(clean, scanned.schema)
