@@ -1,4 +1,4 @@
-"""Even shards for training: vector bin packing of bytes, words and rows.
+"""Even shards for training: vector bin packing of bytes, tokens and rows.
 
 Packing every document one by one needs a single place that sees them all.
 Instead, equal texts stay together and are gathered into a fixed number of
@@ -14,19 +14,21 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventcraft.llm.tables import stored
+from eventcraft.llm.tables import packed, stored, unpacked
 
 SHARDS = 24
 LOTS_PER_SHARD = 256
 # Bytes that a stored row needs besides its text.
 ROW_BYTES = 8
+# A token is about a word, or a character of Thai, Chinese, Japanese, Korean and others written without spaces.
+TOKEN = r"[\u0E00-\u0EFF\u2E80-\uD7FF\uF900-\uFAFF]|[^\s\u0E00-\u0EFF\u2E80-\uD7FF\uF900-\uFAFF]+"
 
 
 def measure_sizes(docs: DataFrame) -> DataFrame:
-    """Add ``size`` in bytes, ``n_words``, ``text_crc32`` and ``text_hash``; a NULL text counts as an empty one."""
+    """Add ``size`` in bytes, ``n_tokens`` (estimated), ``text_crc32`` and ``text_hash``; a NULL text counts as an empty one."""
     text = F.coalesce("text", F.lit(""))
     return docs.withColumns({
-        "size": F.octet_length(text).cast("long") + ROW_BYTES, "n_words": F.regexp_count(text, F.lit(r"\S+")).cast("long"),
+        "size": F.octet_length(text).cast("long") + ROW_BYTES, "n_tokens": F.regexp_count(text, F.lit(TOKEN)).cast("long"),
         "text_crc32": F.crc32(text.cast("binary")), "text_hash": F.xxhash64(text),
     })
 
@@ -47,15 +49,15 @@ def place(measured: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0, without gaps in a shard) to rows made by :func:`measure_sizes`.
 
     ``measured`` is read several times, so store it first.  Equal texts share a
-    shard unless they make up more than one lot's part of all bytes, words or
+    shard unless they make up more than a shard's part of all bytes, tokens or
     rows; such a group is split by ``doc_id``.  Repeated rows are rows like any
-    others.  With few documents the shards are as even as the largest text allows.
+    others.  Shards are as even as the largest text or group of equal texts allows.
     """
     lots, same = shards * LOTS_PER_SHARD, ["text_hash", "text_crc32"]
-    parts = [F.sum("size").alias("size"), F.sum("n_words").alias("n_words"), F.count("*").alias("n_rows")]
+    parts = [F.sum("size").alias("size"), F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")]
     total = measured.agg(*parts).first()
-    share = F.greatest(*[F.col(c) / F.lit(float(max(total[c] or 0, 1))) for c in ("size", "n_words", "n_rows")]) * lots
-    # Shares add up to three times the number of lots at most, so at most that many groups are split.
+    share = F.greatest(*[F.col(c) / F.lit(float(max(total[c] or 0, 1))) for c in ("size", "n_tokens", "n_rows")]) * shards
+    # Shares add up to three times the number of shards at most, so at most that many groups are split.
     split = measured.groupBy(*same).agg(*parts).select(*same, F.ceil(share).alias("pieces")).where("pieces > 1")
     piece = F.when(F.col("pieces").isNotNull(), F.xxhash64("text_hash", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))))
     in_lots = stored(
@@ -64,7 +66,7 @@ def place(measured: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     sizes = in_lots.groupBy("lot").agg(*parts).orderBy("lot").toArrow()
     lot, rows = sizes["lot"].to_pylist(), sizes["n_rows"].to_numpy()
-    shard = _pack(np.stack([sizes[c].to_numpy() for c in ("size", "n_words", "n_rows")], axis=1).astype(float), shards)
+    shard = _pack(np.stack([sizes[c].to_numpy() for c in ("size", "n_tokens", "n_rows")], axis=1).astype(float), shards)
     first = np.zeros(len(lot), np.int64)
     for s in range(shards):
         own = np.flatnonzero(shard == s)
@@ -78,6 +80,11 @@ def place(measured: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write documents to one folder per shard below ``path``, with their ``slot``."""
-    placed = place(stored(measure_sizes(docs), "sized-documents"), shards)
-    placed.select(*docs.columns, "slot", "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    """Write documents to one folder per shard below ``path``, with their ``slot``.
+
+    Columns ``slot`` and ``shard`` of the documents are replaced, all others kept.
+    """
+    frame = packed(docs).withColumn("doc_id", F.col("others.doc_id"))
+    placed = place(stored(measure_sizes(frame), "sized-documents"), shards)
+    kept = [c for c in docs.columns if c.lower() not in ("slot", "shard")]
+    unpacked(placed, kept, "slot", "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -8,27 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from eventcraft.session import run_folder
+from eventcraft.session import written as stored
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared working folder and read it back.
-
-    Later steps then start from files that every executor can reach, so a lost
-    executor never sends the job back past this point.  The shuffle files that
-    produced the table are dropped as soon as it is written.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, label)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["column", "extended", "let", "packed", "stored", "unpacked"]
 
 
 def column(name: str) -> Column:
@@ -47,11 +29,11 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*others).alias("others"), "text")
 
 
-def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The named document columns of a frame made by :func:`packed`, in their order."""
+def unpacked(df: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The named document columns of a frame made by :func:`packed`, in their order, and ``more`` columns beside them."""
     return df.select(*[
         F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in columns
-    ])
+    ], *more)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
