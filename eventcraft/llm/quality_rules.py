@@ -19,8 +19,8 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 # Measures beyond the upper quartile by this many interquartile ranges are outliers.
 FENCE = 6.0
-# A language and source with fewer documents takes the limits of its whole language.
-MIN_GROUP = 50
+# The limits of a whole language count as much as this many documents of a source.
+PRIOR_DOCUMENTS = 50
 
 # Least spread assumed for each measure, so that nearly constant measures keep some room.
 MEASURES = {"symbols_per_word": 0.05, "capital_share": 0.03, "word_length": 0.5, "mark_share": 0.02}
@@ -94,8 +94,8 @@ def _fences(sketches: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame) -> DataFrame:
     """Limits per ``lang`` and ``source``, taken from the documents that pass the base rules.
 
-    Sketches of small groups say little; such a group takes the limits of the
-    merged sketches of its language.
+    Sketches of small groups say little, so limits lean on those of the merged
+    sketches of the language, the more so the fewer documents a group has.
     """
     groups = stored(
         measured.where(~_base_failed()).select("lang", "source", *[r.alias(n) for n, r in _ratios().items()])
@@ -104,8 +104,9 @@ def thresholds(measured: DataFrame) -> DataFrame:
     languages = _fences(groups.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(n) for n in MEASURES]))
     languages = languages.select(F.col("lang").alias("language"), F.col("limits").alias("wide"))
     own = _fences(groups)
-    return own.join(languages, own["lang"].eqNullSafe(languages["language"])).select(
-        "lang", "source", F.when(F.col("n") < MIN_GROUP, F.col("wide")).otherwise(F.col("limits")).alias("limits"))
+    weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    return own.join(languages, own["lang"].eqNullSafe(languages["language"])).select("lang", "source", F.struct(*[
+        (weight * F.col("limits")[name] + (1 - weight) * F.col("wide")[name]).alias(name) for name in MEASURES]).alias("limits"))
 
 
 def judge(measured: DataFrame) -> DataFrame:
