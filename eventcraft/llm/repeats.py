@@ -100,14 +100,14 @@ def _opened(window: int):
                 own = paths.slice(words.low, words.high - words.low)
                 row = np.repeat(np.arange(words.low, words.high), own.value_lengths().to_numpy())
                 flat = own.flatten()
-                begin, count = (flat.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-                row, begin = np.repeat(row, count), np.repeat(begin, count)
+                begin, count, anchor = (flat.field(k).to_numpy().astype(np.int64) for k in (0, 1, 2))
+                row, begin, anchor = np.repeat(row, count), np.repeat(begin, count), np.repeat(anchor, count)
                 begin += np.arange(len(begin)) - np.repeat(np.cumsum(count) - count, count)
                 at = begin + words.first[row - words.low]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signed(spans.hash(at, at + window))), pa.array(doc[row]), pa.array(version[row]),
-                    pa.array(begin.astype(np.int32)),
-                ], ["window", "doc", "version", "start"])
+                    pa.array(begin.astype(np.int32)), pa.array(anchor),
+                ], ["window", "doc", "version", "start", "anchor"])
     return scan
 
 
@@ -141,14 +141,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .select("doc", "version", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop")))
     branching = firsts.groupBy("anchor").count().where("count > 1")
     opened = (
-        firsts.join(branching, "anchor", "left_semi").select("first.*")
-        .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "windows")).alias("paths")))
+        firsts.join(branching, "anchor", "left_semi").select("first.*", "anchor")
+        .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("paths")))
     windows = stored(
         texts.select("doc", "version", "text").join(opened, ["doc", "version"])
-        .mapInArrow(_opened(window), "window long, doc long, version long, start int"), "branch-windows")
-    origin = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
+        .mapInArrow(_opened(window), "window long, doc long, version long, start int, anchor long"), "branch-windows")
+    # Equal windows have equal anchors, so both hashes must agree.
+    origin = windows.groupBy("anchor", "window").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
     return later.unionAll(
-        windows.join(origin.where("n > 1"), "window").where(F.struct("doc", "start") > F.col("first"))
+        windows.join(origin.where("n > 1"), ["anchor", "window"]).where(F.struct("doc", "start") > F.col("first"))
         .select("doc", "version", "start", (F.col("start") + window).alias("stop")))
 
 
@@ -186,7 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = _keyed(docs.select("doc_id", "text"))
     spans = repeated_spans(docs, window).groupBy("doc", "version").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
+        F.collect_set(F.struct("start", "stop")).alias("spans"))
     return (
         texts.join(spans, ["doc", "version"], "left").select("doc_id", "text", "spans")
         .mapInArrow(_remove, "doc_id long, text string, n_words long, n_removed long, kept_text string"))
