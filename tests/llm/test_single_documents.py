@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,13 @@ def test_files_with_several_licences(corpus):
     assert found[3].sentence_ids == ["mit-grant", "mit-notice"] * 2
 
 
+def test_long_runs_of_comment_marks_and_words(corpus):
+    texts = ["dnl\n" * 100_000 + "Released under the MIT License.\n", "also " * 100_000 + "under", "x\nmit license and " + "and " * 50_000,
+             f"Copyright X. All rights reserved.\n{BSD_3}", "Copyright X.\nAll rights reserved.\n"]
+    found = {r.doc_id: r.licences for r in licence_statements(corpus(texts)).collect()}
+    assert [found[i] for i in range(5)] == [["MIT"], [], [], ["BSD-3-Clause"], ["All-Rights-Reserved"]]
+
+
 def test_every_licence_passage_is_found(corpus):
     names = list(SENTENCES)
     found = {r.doc_id: r.sentence_ids for r in licence_statements(corpus([f"x {SENTENCES[k]} y" for k in names])).collect()}
@@ -177,6 +185,27 @@ def test_random_keys_without_digits(corpus, tokenizer_dir):
     assert [found[i] for i in range(len(found))] == ["see [removed] end"] * len(keys) + [f"see {x} end" for x in names]
 
 
+def test_long_lists_of_digests_take_linear_time(corpus, tokenizer_dir):
+    # 6 MB of made-up digests; every one is a secret of known shape.
+    text = "\n".join(f"{i * 2654435761 % 2 ** 128:032x}" for i in range(180_000))
+    start = time.monotonic()
+    scanned = secrets.scan_secrets(corpus([text], 1), os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    assert secrets.redact(scanned).first().text == "\n".join(["[removed]"] * 180_000)
+    assert time.monotonic() - start < 60
+
+
+def test_equal_texts_share_a_shard(spark, corpus, prose, tmp_path):
+    texts = [prose(30) for _ in range(40)] * 20 + [prose(60) for _ in range(900)] + ["short"] * 900
+    docs = corpus(texts).withColumnsRenamed({"lang": "size", "source": "number"}).withColumn("lot", F.lit(1)).withColumn("slot", F.lit("x"))
+    sharding.write_shards(docs, str(tmp_path / "shards"), shards=8)
+    rows = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows.count() == len(texts) and rows.columns == ["doc_id", "text", "size", "number", "n_chars", "lot", "slot", "shard"]
+    assert {r["size"] for r in rows.select("size").distinct().collect()} == {"en"}
+    # Only the short texts make up more than one shard's part of the rows.
+    spread = rows.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").collect()
+    assert [r.text for r in spread] == ["short"]
+
+
 def test_shards_are_even_and_numbered_without_gaps(corpus, prose):
     hot = prose(300)
     rows = [(i, hot if i % 3 == 0 else prose(5 + i % 50)) for i in range(3000)] + [(7, "twice"), (7, "twice"), (None, None)]
