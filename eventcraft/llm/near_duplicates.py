@@ -7,9 +7,9 @@ shared by many texts is never expanded into all of its pairs at once:
 
 1. each text is compared with the first text of its bands;
 2. texts still apart from others in a band are compared with one text of it,
-   drawn anew for every band;
-3. texts of a band that are still in different groups are all compared, in
-   blocks, and only similar pairs leave the comparison.
+   drawn anew for every band, and then with several;
+3. the few texts of a band that are still outside its largest group are compared
+   with all others, in blocks, and only similar pairs leave the comparison.
 
 Two candidates therefore end in one group or have been compared directly.
 
@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventcraft.llm.tables import stored
 from eventcraft.llm.words import PUNCTUATION, Spans, Words, mix, signed, text_words
+from eventcraft.operators.identities import connected
 
 GRAM = 5
 SIMILARITY = 0.8
@@ -36,6 +37,8 @@ RECALL = 0.995
 HASHES = 256
 # Texts of one band that are compared with each other at once.
 BLOCK = 128
+# Texts of a band that the others are compared with, round by round.
+DRAWS = (1, 8)
 
 
 def choose_bands(similarity: float, recall: float, hashes: int = HASHES) -> tuple[int, int]:
@@ -140,18 +143,16 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links_between_groups(similarity: float):
-    """One link from each text of a block to each other group that holds a similar text."""
+    """One link from each asking text of a block to each other group that holds a similar text."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((2, 0), np.int64)]
             for texts in batch["texts"]:
-                nodes, groups, blocks = (texts.values.field(i).to_numpy() for i in range(3))
+                nodes, asks, groups = (texts.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
                 sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in texts.values.field(3)]
                 common, size = _common(sets), np.array([len(x) for x in sets])
                 near = common >= similarity * (size[:, None] + size[None, :] - common)
-                near &= groups[:, None] > groups[None, :]
-                if blocks.min() < blocks.max():
-                    near &= blocks[:, None] != blocks[None, :]
+                near &= asks[:, None] & ~asks[None, :] & (groups[:, None] != groups[None, :])
                 a, b = np.nonzero(near)
                 first = np.unique(np.stack([a, groups[b]]), axis=1, return_index=True)[1]
                 found.append(np.stack([nodes[a[first]], nodes[b[first]]]))
@@ -160,24 +161,38 @@ def _links_between_groups(similarity: float):
     return compare
 
 
-def _compared_in_blocks(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Compare all texts that share a band but not a group.
+def _facing(members: DataFrame, key: str, carried: str, sets: DataFrame) -> DataFrame:
+    """Lists of texts in which each text with ``asking`` meets all texts of its ``key``, about ``BLOCK`` of either at a time.
 
-    The texts of a band are dealt into blocks of about ``BLOCK``, and each task
-    row holds two blocks, so pairs exist only inside the comparison.
+    A text stands in a list as one that asks or as one that answers, so pairs
+    exist only inside the comparison.
     """
-    bands = (
-        grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("n"))
-        .where("a < b").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    dealt = (
-        grouped.join(bands, "band").withColumn("block", F.pmod(F.xxhash64("node", "band"), F.col("blocks")).cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("band", "node", "group", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")))
-    blocks = (
-        dealt.join(sets, "node").groupBy("band", "low", "high")
-        .agg(F.collect_list(F.struct("node", "group", "block", "grams")).alias("texts")))
+    def blocks(number: Column) -> Column:
+        return F.ceil(number / BLOCK)
+
+    def each(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    sizes = (
+        members.groupBy(key).agg(blocks(F.count_if("asking")).alias("asking_blocks"), blocks(F.count("*")).alias("answering_blocks"))
+        .where("asking_blocks > 0"))
+    dealt = members.join(sizes, key).withColumn("draw", F.xxhash64("node", key))
+    asks = dealt.where("asking").select(
+        key, "node", F.lit(True).alias("asks"), carried, F.pmod("draw", "asking_blocks").alias("a"), each("answering_blocks").alias("b"))
+    answers = dealt.select(
+        key, "node", F.lit(False).alias("asks"), carried, each("asking_blocks").alias("a"), F.pmod("draw", "answering_blocks").alias("b"))
+    return (
+        asks.unionAll(answers).join(sets, "node").groupBy(key, "a", "b")
+        .agg(F.collect_list(F.struct("node", "asks", carried, "grams")).alias("texts")).select("texts"))
+
+
+def _compared_in_blocks(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts outside the largest group of their band with all texts of the band."""
+    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+    members = grouped.join(largest.where("groups > 1"), "band").withColumn("asking", F.col("group") != F.col("largest"))
     return stored(
-        blocks.select("texts").mapInArrow(_links_between_groups(similarity), "node long, other long").distinct(),
+        _facing(members, "band", "group", sets).mapInArrow(_links_between_groups(similarity), "node long, other long").distinct(),
         "links-between-groups")
 
 
@@ -219,51 +234,11 @@ def _count_links(links: DataFrame, groups: DataFrame, sets: DataFrame, similarit
     sizes = members.groupBy("group").agg(F.count_if("close").alias("n_close"), F.count("*").alias("n"))
 
     counted = members.where("close").join(sizes, "group").select("node", (F.col("n_close") - 1).alias("n_links"))
-    blocks = sizes.where("n_close < n").select(
-        "group", F.ceil((F.col("n") - F.col("n_close")) / BLOCK).alias("asking"), F.ceil(F.col("n") / BLOCK).alias("answering"))
-    dealt = members.join(blocks, "group").withColumn("draw", F.xxhash64("node"))
-    asks = dealt.where(~F.col("close")).select(
-        "group", "node", F.lit(True).alias("asks"), "close", F.pmod("draw", "asking").alias("a"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("answering") - 1)).alias("b"))
-    answers = dealt.select(
-        "group", "node", F.lit(False).alias("asks"), "close",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("asking") - 1)).alias("a"), F.pmod("draw", "answering").alias("b"))
-    compared = (
-        asks.unionAll(answers).join(sets, "node").groupBy("group", "a", "b")
-        .agg(F.collect_list(F.struct("node", "asks", "close", "grams")).alias("texts"))
-        .select("texts").mapInArrow(_links_in_blocks(similarity), "node long, n_links long"))
+    compared = _facing(members.withColumn("asking", ~F.col("close")), "group", "close", sets).mapInArrow(
+        _links_in_blocks(similarity), "node long, n_links long")
     return counted.unionAll(compared).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _toward_lowest(links: DataFrame, both_ways: bool) -> DataFrame:
-    """Link each text's neighbours to its lowest neighbour; ``links`` lead from ``node`` to a lower ``other``."""
-    seen = links
-    if both_ways:
-        seen = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    low = seen.groupBy("node").agg(F.min("other").alias("low")).withColumn("low", F.least("node", "low"))
-    moved = seen.join(low, "node")
-    if both_ways:
-        return moved.where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
-    return (
-        moved.where("other > low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-        .unionAll(low.select("node", F.col("low").alias("other"))).distinct())
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """``node`` and the lowest node it is connected with (``other``); the lowest nodes themselves have no row.
-
-    Links are redirected toward lower neighbours until every group is a star.
-    """
-    links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    links, state = stored(links.where("node > other").distinct(), "links"), None
-    while True:
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if now == state or not now[0]:
-            return links
-        state = now
-        links = stored(_toward_lowest(_toward_lowest(links, True), False), "links")
-
-
 def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY,
                           recall: float = RECALL, count_links: bool = False) -> DataFrame:
     """Every row's ``doc_id`` and ``version`` (hash of its text) with its group of near-duplicates.
@@ -307,14 +282,15 @@ def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float =
     links = _verified(pairs, sets, similarity)
     groups = connected(links)
 
-    drawn = _grouped(crowded, groups)
-    leads = drawn.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("node", "band").alias("draw"), "node", "group")).alias("lead"))
-    pairs = (
-        drawn.join(leads, "band").where(F.col("group") != F.col("lead.group"))
-        .select("node", F.col("lead.node").alias("other")))
-    links = links.unionAll(_verified(_ordered(pairs), sets, similarity))
-    groups = connected(links)
+    for draws in DRAWS:
+        drawn = _grouped(crowded, groups)
+        leads = drawn.groupBy("band").agg(F.array(*[
+            F.min(F.struct(F.xxhash64("node", "band", F.lit(i)).alias("draw"), "node", "group")) for i in range(draws)]).alias("leads"))
+        pairs = (
+            drawn.join(leads, "band").withColumn("lead", F.explode("leads")).where(F.col("group") != F.col("lead.group"))
+            .select("node", F.col("lead.node").alias("other")))
+        links = links.unionAll(_verified(_ordered(pairs), sets, similarity))
+        groups = connected(links)
 
     links = links.unionAll(_compared_in_blocks(_grouped(crowded, groups), sets, similarity))
     groups = connected(links)
