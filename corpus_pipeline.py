@@ -16,6 +16,7 @@ from eventcraft.llm.decontamination import find_benchmark_passages
 from eventcraft.llm.near_duplicates import near_duplicate_groups
 from eventcraft.llm.queries import vocabulary
 from eventcraft.llm.tables import packed, stored, unpacked
+from eventcraft.session import temporary_folders
 from eventcraft.sources.tables import read_table
 
 
@@ -67,8 +68,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder, storing the result of each."""
+    """Apply all stages to the ``documents`` table of a folder; only the result of the last one stays stored."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    with temporary_folders(spark) as made:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        made.pop()
     return docs
