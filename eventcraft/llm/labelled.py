@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``text`` and ``label`` of at most ``limit`` labelled documents, chosen by a hash of their ids.
 
-    Rows without label or id are left out, and repeated labels of one document count once.
+    Rows without label or id are left out.  Repeated labels of one document
+    count once, and so do repeated documents, with the lowest of their texts.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max(label).alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return (
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label"))

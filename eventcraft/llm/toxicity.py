@@ -19,11 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from eventcraft.llm.labelled import labelled_sample
-from eventcraft.llm.tables import column, extended
+from eventcraft.llm.tables import column, extended, stored
 from eventcraft.llm.words import PUNCTUATION, Words, gather, mix, signed, text_words
 
 # Labelled documents that the model is fitted on, at most.
@@ -81,55 +83,63 @@ def _features(words: Words, known: np.ndarray | None = None) -> tuple[np.ndarray
     return document, values[value]
 
 
-def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other documents hold each feature, added up for a few megabytes of text at a time."""
     for batch in batches:
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for words in text_words(batch["text"], PUNCTUATION, lower=True):
             document, features = _features(words)
-            ends = np.searchsorted(document, np.arange(words.high - words.low + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch["label"].slice(words.low, len(ends) - 1).cast(pa.int32()),
-                pa.ListArray.from_arrays(ends, signed(features)),
-            ], ["label", "features"])
+            found, place = np.unique(features, return_inverse=True)
+            in_toxic = np.bincount(place[toxic[words.low + document]], minlength=len(found))
+            in_other = np.bincount(place, minlength=len(found)) - in_toxic
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signed(found)), pa.array(in_toxic), pa.array(in_other)], ["feature", "in_toxic", "in_other"])
+
+
+def _places(known: np.ndarray):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in text_words(batch["text"], PUNCTUATION, lower=True):
+                document, place = _features(words, known)
+                ends = np.searchsorted(document, np.arange(words.high - words.low + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch["toxic"].slice(words.low, len(ends) - 1), pa.ListArray.from_arrays(ends, place.astype(np.int32)),
+                ], ["toxic", "places"])
+    return scan
 
 
 def _evidence(in_toxic: np.ndarray, in_other: np.ndarray, toxic: int, other: int) -> np.ndarray:
-    """Log-likelihood ratio of features that are more frequent in toxic texts, else 0."""
+    """Log-likelihood ratio of each feature between toxic and other texts."""
     seen, total = in_toxic + in_other, toxic + other
     parts = []
     for count, size in ((in_toxic, toxic), (in_other, other)):
         for have, share in ((count, seen / total), (size - count, 1 - seen / total)):
             expected = np.maximum(size * share, 1e-12)
             parts.append(np.where(have > 0, have * np.log(np.maximum(have, 1e-12) / expected), 0))
-    return np.where(in_toxic * other > in_other * toxic, 2 * sum(parts), 0)
+    return np.maximum(2 * sum(parts), 0)
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps: int = 600) -> SeverityModel:
     """Fit on at most ``sample`` rows of ``labels`` (``doc_id``, ``toxic``).
 
-    Without toxic examples every text gets a severity near 0.
+    Spark counts the features; only those that are more frequent in toxic texts
+    reach the driver.  Without toxic examples every text gets a severity near 0.
     """
-    rows = labelled_sample(docs, labels, "toxic", sample).mapInArrow(
-        _document_features, "label int, features array<long>").toArrow()
-    toxic = rows["label"].to_numpy() > 0
-    lists = [(chunk.flatten().to_numpy().view(np.uint64), np.diff(chunk.offsets.to_numpy())) for chunk in rows["features"].chunks]
-    lengths = np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in lists)]).astype(np.int64)
-    # Features that no toxic text holds have no evidence.
-    seen, low = [np.zeros(0, np.uint64)], 0
-    for features, sizes in lists:
-        seen.append(np.unique(features[np.repeat(toxic[low:low + len(sizes)], sizes)]))
-        low += len(sizes)
-    known = np.unique(np.concatenate(seen))
-    place = np.concatenate([np.zeros(0, np.int32), *(_find(known, features).astype(np.int32) for features, _ in lists)])
-    row = np.repeat(np.arange(len(toxic), dtype=np.int32), lengths)[place >= 0]
-    place = place[place >= 0]
-    in_toxic = np.bincount(place[toxic[row]], minlength=len(known))
-    in_other = np.bincount(place, minlength=len(known)) - in_toxic
-    scale = np.sqrt(np.maximum(_evidence(in_toxic, in_other, int(toxic.sum()), int((~toxic).sum())), 0)) / 5
-    chosen = scale > 0
-    used = chosen[place]
-    row, place = row[used].astype(np.int64), (np.cumsum(chosen) - 1)[place[used]]
-    known, scale = known[chosen], scale[chosen]
-
+    labelled = labelled_sample(docs, labels, "toxic", sample)
+    texts = stored(labelled.select("text", (F.col("label").cast("int") > 0).alias("toxic")), "labelled-texts")
+    n_toxic, n_other = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    counts = (
+        texts.mapInArrow(_count_features, "feature long, in_toxic long, in_other long")
+        .groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_other").alias("in_other"))
+        .where(F.col("in_toxic") * n_other > F.col("in_other") * n_toxic).toArrow())
+    known, in_toxic, in_other = (counts[c].to_numpy() for c in ("feature", "in_toxic", "in_other"))
+    known = known.view(np.uint64)
+    order = np.argsort(known)
+    known, scale = known[order], np.sqrt(_evidence(in_toxic, in_other, n_toxic, n_other))[order] / 5
+
+    rows = texts.mapInArrow(_places(known), "toxic boolean, places array<int>").toArrow()
+    toxic, place = rows["toxic"].to_numpy(), pc.list_flatten(rows["places"]).to_numpy()
+    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["places"]).to_numpy())
     marked = np.bincount(row, scale[place] ** 2, minlength=len(toxic))
     cuts = np.quantile(marked[toxic], [1 / 3, 2 / 3]) if toxic.any() else np.zeros(2)
     grade = np.where(toxic, 1 + (marked > cuts[0]) + (marked > cuts[1]), 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventcraft.llm import bpe, quality_rules, secrets, sharding
+from eventcraft.llm.labelled import labelled_sample
 from eventcraft.llm.licences import SENTENCES, licence_statements
 from eventcraft.llm.quality_classifier import fit_quality, score_quality
 from eventcraft.llm.tables import stored
@@ -251,6 +252,13 @@ def test_severity_finds_rare_insults_of_each_language(spark, corpus, prose):
     assert sum(found[i] for i in range(600, 900) if i % 4) <= 5
 
 
+def test_labelled_sample_counts_repeated_documents_once(spark, corpus):
+    docs = corpus([(1, "b"), (1, "a"), (1, None), (2, None), (3, "c"), (None, "d")])
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)], "doc_id long, toxic int")
+    assert sorted(labelled_sample(docs, labels, "toxic", 10).collect(), key=str) == [("a", 1), (None, 0)]
+    assert labelled_sample(corpus([(1, "a")] * 50), labels, "toxic", 1).count() <= 1
+
+
 def test_quality_scores_held_out_texts(spark, corpus, prose):
     texts = [prose(80) if i % 4 else prose(80).replace(" ", "%% ").upper() for i in range(500)]
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(350)], "doc_id long, quality int")
