@@ -598,8 +598,7 @@ def stream_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_event_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_event_counts_daily")
+    wh = _warehouse(spark, "stream_event_counts_daily")
     _run_twice(lambda: raw_stream.stream_event_counts_daily(
-        bronze_ops.bronze_events(_raw_stream(spark, tables_dir), DEFAULT_RUN_TS),
-        f"{folder}/counts", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/counts")
+        bronze_ops.bronze_events(_raw_stream(spark, tables_dir), DEFAULT_RUN_TS), wh, f"{wh.root}/checkpoint"))
+    return wh.table("gold", "event_counts_daily")

@@ -10,7 +10,7 @@
   in the sink, not in executor memory, and grows only with new keys.
 * ``stream_event_counts_daily`` uses Spark's own state store instead: its
   key space (dates x event types) is small, so a complete-mode aggregation
-  rewritten per batch is the simplest correct sink.
+  published anew per batch is the simplest correct sink.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventcraft.operators.bronze import bronze_events
 from eventcraft.operators.validation import first_failing_rule, row_rules
+from eventcraft.sources.warehouse import Warehouse
 
 Partial = Callable[[DataFrame], DataFrame]
 
@@ -152,14 +153,17 @@ def event_counts_daily(bronze_stream: DataFrame) -> DataFrame:
 
 def stream_event_counts_daily(
     bronze_stream: DataFrame,
-    sink: str,
+    wh: Warehouse,
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start a complete-mode aggregation whose current result is rewritten to ``sink`` per batch."""
+    """Start a complete-mode aggregation that publishes its current result as ``gold.event_counts_daily`` per batch.
+
+    Readers see the result of the last batch until the next one is fully written.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        wh.publish(batch, "gold", "event_counts_daily")
 
     writer = (
         event_counts_daily(bronze_stream)

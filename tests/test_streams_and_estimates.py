@@ -5,6 +5,7 @@ import datetime as dt
 from eventcraft.operators import approx, bronze, profiling, quality
 from eventcraft.plans.models import EventModels
 from eventcraft.sources import export, landing
+from eventcraft.sources.warehouse import Warehouse
 from eventcraft.streaming import raw_stream
 from tests.helpers import LOAD_1, LOAD_2, RAW_SCHEMA, event, raw_rows
 
@@ -17,19 +18,20 @@ def test_streams_go_on_with_new_files(spark, tmp_path):
         "users": (raw_stream.user_totals_partial, raw_stream.user_totals_fold),
     }
     sample = bronze.bronze_events(raw_rows(spark, [event()]))
+    wh = Warehouse.isolated(spark, f"{tmp_path}/warehouse", "streams")
 
     def run():
         found = {}
         stream = spark.readStream.schema(RAW_SCHEMA).parquet(source)
         raw_stream.stream_bronze_append(stream, f"{tmp_path}/bronze", f"{tmp_path}/bronze-log").awaitTermination()
         raw_stream.stream_event_counts_daily(
-            bronze.bronze_events(stream), f"{tmp_path}/daily", f"{tmp_path}/daily-log").awaitTermination()
+            bronze.bronze_events(stream), wh, f"{tmp_path}/daily-log").awaitTermination()
         for name, (partial, fold) in partials.items():
             sink = f"{tmp_path}/{name}"
             raw_stream.write_partials(bronze.bronze_events(stream), partial, sink, f"{sink}-log").awaitTermination()
             found[name] = [tuple(r) for r in fold(raw_stream.read_partials(spark, sink, partial(sample).schema)).collect()]
         found["bronze"] = spark.read.parquet(f"{tmp_path}/bronze").count()
-        found["daily"] = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/daily").collect()]
+        found["daily"] = [tuple(r) for r in wh.table("gold", "event_counts_daily").collect()]
         return found
 
     day = dt.date(2026, 6, 14)
