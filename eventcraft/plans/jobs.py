@@ -18,7 +18,7 @@ from eventcraft.operators import gold, incremental, marts, quality, validation
 from eventcraft.plans.models import EventModels
 from eventcraft.session import temporary_folders
 from eventcraft.sources import landing as landing_io
-from eventcraft.sources.warehouse import Warehouse, for_each_table
+from eventcraft.sources.warehouse import Warehouse, for_each_table, is_large
 
 MARTS = ("dim_users", "dim_products", "dim_dates", "fact_events", "fact_purchases")
 GOLD = ("gold_daily_metrics", "gold_events_by_type_daily", "gold_revenue_by_country_daily",
@@ -39,17 +39,25 @@ class RunResult:
 
 
 def publish_silver(wh: Warehouse, models: EventModels) -> None:
-    """Clean and rejected tables from one validation pass and one write."""
+    """Clean and rejected tables from one validation pass and one write.
+
+    Bronze lies by load, and most events of a load are of the day before it.
+    These stay where they are; only the others are gathered by date.
+    """
+    rows = validation.silver_rows(models.validated, models.run_ts)
+    if is_large(models.bronze):
+        in_place = ~F.col("rejected") & (F.datediff("loaded_at", "event_date") == 1)
+        rows = rows.where(in_place).unionAll(rows.where(~in_place).hint("rebalance", "rejected", "event_date"))
     wh.publish_split(
-        validation.silver_rows(models.validated, models.run_ts), "silver", "rejected",
+        rows, "silver", "rejected",
         {"false": ("silver_events_clean", validation.CLEAN_COLUMNS), "true": ("silver_events_rejected", validation.REJECTED_COLUMNS)},
-        partition_by=["event_date"])
+        partition_by=["event_date"], laid_out=models.bronze)
 
 
 def publish_bronze(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | None) -> None:
-    """Type the whole raw table into bronze."""
+    """Type the whole raw table, which lies in the order of its loads, into bronze."""
     rows = bronze_ops.bronze_events(raw, run_ts)
-    wh.publish(rows.withColumn("added_by", bronze_ops.added_by(F.col("loaded_at"))), "bronze", "bronze_events", ["added_by"])
+    wh.publish(rows.withColumn("added_by", bronze_ops.added_by(F.col("loaded_at"))), "bronze", "bronze_events", ["added_by"], raw)
     _note_merged(wh, wh.table("bronze", "bronze_events"))
 
 
@@ -66,7 +74,8 @@ def merge_new_loads(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | None) -
     new = wh.publish(rows.withColumn("added_by", bronze_ops.added_by(F.col("loaded_at"))), "bronze", "new_events")
     until = merged.select(F.coalesce(F.max(bronze_ops.added_by(F.col("loaded_at"))), F.lit(0))).scalar()
     target = wh.table("bronze", "bronze_events").where(F.col("added_by") <= until)
-    wh.replace_partitions(incremental.merge_changed_partitions(target, new, "added_by"), "bronze", "bronze_events", "added_by")
+    merged_rows = incremental.merge_changed_partitions(target, new, "added_by")
+    wh.replace_partitions(merged_rows, "bronze", "bronze_events", "added_by", laid_out=target)
     _note_merged(wh, merged.unionByName(new.select("loaded_at")))
 
 
@@ -183,7 +192,7 @@ def publish_models(wh: Warehouse, products: DataFrame, run_ts: dt.datetime) -> N
     publish_silver(wh, models)
     models.use(clean=wh.table("silver", "silver_events_clean"))
     for_each_table(lambda name: wh.publish(
-        getattr(models, name), "marts", name, partition_by=["event_date"] if name.startswith("fact_") else []), MARTS)
+        getattr(models, name), "marts", name, ["event_date"] if name.startswith("fact_") else [], models.clean), MARTS)
     models.use(fact_events=wh.table("marts", "fact_events"), fact_purchases=wh.table("marts", "fact_purchases"))
     for_each_table(lambda name: wh.publish(getattr(models, name), "gold", name), GOLD)
 

@@ -181,6 +181,15 @@ def test_merges_rewrite_only_partitions_with_changed_events(spark, tmp_path):
     assert len(before) == 3 and len(after) == 4 and len(before.items() & after.items()) == 2
 
 
+def test_large_tables_are_written_where_they_lie(spark, tmp_path, monkeypatch):
+    wh = Warehouse.isolated(spark, str(tmp_path), "large")
+    rows = spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("day"), (F.col("id") % 2).alias("odd"))
+    monkeypatch.setattr("eventcraft.sources.warehouse.LARGE_ROWS", 40)
+    for by, files in (("day", 4), ("odd", 8)):
+        assert wh.publish(rows, "silver", by, [by], laid_out=rows).count() == 40
+        assert len(glob.glob(f"{tmp_path}/silver/{by}/*/{by}=*/*.parquet")) == files
+
+
 def test_replaced_copies_do_not_pile_up(spark, tmp_path):
     for n in range(4):
         wh = Warehouse(spark, str(tmp_path), prefix="copies_")
