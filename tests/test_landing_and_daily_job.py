@@ -190,6 +190,24 @@ def test_large_tables_are_written_where_they_lie(spark, tmp_path, monkeypatch):
         assert len(glob.glob(f"{tmp_path}/silver/{by}/*/{by}=*/*.parquet")) == files
 
 
+def test_large_and_small_builds_are_equal_after_an_erasure(spark, tmp_path, monkeypatch):
+    lines = [event(event_id=f"e{i % 7}", user_id=f"user_{i % 3}", session_id=f"s{i}", country=("US", "XX")[i % 5 == 0]) for i in range(20)]
+    catalog = spark.createDataFrame([("product_1", "Cup", "home", "x", None, True, AS_OF)], CATALOG)
+    found = []
+    for limit in (10**6, 0):
+        monkeypatch.setattr("eventcraft.sources.warehouse.LARGE_ROWS", limit)
+        wh = Warehouse.isolated(spark, str(tmp_path / str(limit)), "sizes")
+        wh.publish(raw_rows(spark, lines, AS_OF), "raw", "raw_events")
+        wh.publish(catalog, "seeds", "products")
+        jobs.publish_from_raw(wh, AS_OF)
+        counts = jobs.erase_users(spark, wh, ["user_1"], AS_OF).collect()
+        assert not holding("user_1", tmp_path / str(limit))
+        found.append([sorted(map(str, rows)) for rows in (
+            counts, *[wh.table("silver", name).collect() for name in ("silver_events_clean", "silver_events_rejected")],
+            wh.table("marts", "dim_users").collect())])
+    assert found[0] == found[1]
+
+
 def test_replaced_copies_do_not_pile_up(spark, tmp_path):
     for n in range(4):
         wh = Warehouse(spark, str(tmp_path), prefix="copies_")
