@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventcraft.functions.numeric import id_number
 from eventcraft.functions.payload import try_event_timestamp, try_price
-from eventcraft.operators import analytics, bronze, incremental, marts
+from eventcraft.operators import analytics, bronze, incremental, marts, validation
 from eventcraft.plans import jobs
 from eventcraft.plans.models import EventModels
 from eventcraft.sources import landing
@@ -208,6 +208,18 @@ def test_large_and_small_builds_are_equal_after_an_erasure(spark, tmp_path, monk
     assert found[0] == found[1]
 
 
+def test_merges_join_only_events_of_both_sides(spark):
+    rows = [("a", 1, "old"), ("a", 1, "old"), ("b", 1, "old"), (None, 2, "old"), ("c", 3, "old")]
+    target = spark.createDataFrame(rows, "event_id string, part int, text string")
+    source = spark.createDataFrame([("a", 4, "new"), ("d", 4, "new"), (None, 4, "new")], target.schema)
+    # Columns that the order of copies needs.
+    others = {c: F.lit(None).cast("string") for c in (*validation.DUPLICATE_ORDER_DESC, *validation.DUPLICATE_ORDER_ASC)}
+    merged = incremental.merge_changed_partitions(target.withColumns(others), source.withColumns(others), "part")
+    found = sorted((r["event_id"] or "", r["part"], r["text"]) for r in merged.collect())
+    assert found == [("", 4, "new"), ("a", 1, "new"), ("a", 1, "new"), ("b", 1, "old"), ("d", 4, "new")]
+    assert "_hash" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_replaced_copies_do_not_pile_up(spark, tmp_path):
     for n in range(4):
         wh = Warehouse(spark, str(tmp_path), prefix="copies_")
