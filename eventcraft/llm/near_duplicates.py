@@ -6,8 +6,8 @@ n-grams, cut into bands; texts that share a band are candidates.  A band
 shared by many texts is never expanded into all of its pairs at once:
 
 1. each text is compared with the first text of its bands;
-2. texts still apart from others in a band are compared with one text of it,
-   drawn anew for every band, and then with several;
+2. texts outside the largest group of a band are compared with one text of that
+   group, drawn anew for every band, and then with several;
 3. the few texts of a band that are still outside its largest group are compared
    with all others, in blocks, and only similar pairs leave the comparison.
 
@@ -37,7 +37,7 @@ RECALL = 0.995
 HASHES = 256
 # Texts of one band that are compared with each other at once.
 BLOCK = 128
-# Texts of a band that the others are compared with, round by round.
+# Texts of a band's largest group that the others are compared with, round by round.
 DRAWS = (1, 8)
 
 
@@ -186,11 +186,27 @@ def _facing(members: DataFrame, key: str, carried: str, sets: DataFrame) -> Data
         .agg(F.collect_list(F.struct("node", "asks", carried, "grams")).alias("texts")).select("texts"))
 
 
-def _compared_in_blocks(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Compare the texts outside the largest group of their band with all texts of the band."""
+def _apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bands whose texts belong to several groups so far; texts outside the largest one are ``asking``."""
+    grouped = (
+        crowded.join(groups.withColumnRenamed("other", "low"), "node", "left")
+        .select("band", "node", F.coalesce("low", "node").alias("group")))
     sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-    members = grouped.join(largest.where("groups > 1"), "band").withColumn("asking", F.col("group") != F.col("largest"))
+    return grouped.join(largest.where("groups > 1"), "band").select(
+        "band", "node", "group", (F.col("group") != F.col("largest")).alias("asking"))
+
+
+def _drawn_pairs(members: DataFrame, draws: int) -> DataFrame:
+    """Each asking text with ``draws`` texts of the largest group of its band."""
+    leads = members.where("not asking").groupBy("band").agg(F.array_distinct(F.array(*[
+        F.min_by("node", F.xxhash64("node", "band", F.lit(i))) for i in range(draws)])).alias("leads"))
+    pairs = members.where("asking").join(leads, "band").select("node", F.explode("leads").alias("other"))
+    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+
+
+def _compared_in_blocks(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the asking texts with all texts of their band."""
     return stored(
         _facing(members, "band", "group", sets).mapInArrow(_links_between_groups(similarity), "node long, other long").distinct(),
         "links-between-groups")
@@ -283,17 +299,11 @@ def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float =
     groups = connected(links)
 
     for draws in DRAWS:
-        drawn = _grouped(crowded, groups)
-        leads = drawn.groupBy("band").agg(F.array(*[
-            F.min(F.struct(F.xxhash64("node", "band", F.lit(i)).alias("draw"), "node", "group")) for i in range(draws)]).alias("leads"))
-        pairs = (
-            drawn.join(leads, "band").withColumn("lead", F.explode("leads")).where(F.col("group") != F.col("lead.group"))
-            .select("node", F.col("lead.node").alias("other")))
-        links = links.unionAll(_verified(_ordered(pairs), sets, similarity))
-        groups = connected(links)
-
-    links = links.unionAll(_compared_in_blocks(_grouped(crowded, groups), sets, similarity))
-    groups = connected(links)
+        found = _verified(_drawn_pairs(_apart(crowded, groups), draws), sets, similarity)
+        links, groups = links.unionAll(found), connected(groups.unionAll(found))
+
+    found = _compared_in_blocks(_apart(crowded, groups), sets, similarity)
+    links, groups = links.unionAll(found), connected(groups.unionAll(found))
 
     described = copies.join(groups.withColumnRenamed("other", "low"), "node", "left").withColumn(
         "group", F.coalesce("low", "node"))
@@ -307,14 +317,3 @@ def near_duplicate_groups(docs: DataFrame, gram: int = GRAM, similarity: float =
         "row", "doc_id", "version", F.when(alone, F.col("row")).otherwise(F.col("group")).alias("group"),
         *[F.when(~alone, F.col(c)).alias(c) for c in numbers])
     return found.fillna({"n_copies": 1, "n_links": 0} if count_links else {"n_copies": 1})
-
-
-def _grouped(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Shared bands with the group that each text belongs to so far."""
-    return (
-        crowded.join(groups.withColumnRenamed("other", "low"), "node", "left")
-        .select("band", "node", F.coalesce("low", "node").alias("group")))
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()

@@ -55,6 +55,17 @@ def test_groups_equal_brute_force(corpus, prose):
     assert found[len(texts) - 1].n_links == 0
 
 
+def test_only_texts_outside_the_largest_group_are_compared_with_others(spark):
+    # 90 texts of one band are one group, 10 are alone; a second band is one group already.
+    crowded = spark.createDataFrame([(band, node) for band in (1, 2) for node in range(100 if band == 1 else 90)], "band long, node long")
+    groups = spark.createDataFrame([(node, 0) for node in range(1, 90)], "node long, other long")
+    for draws in (1, 8):
+        pairs = near_duplicates._drawn_pairs(near_duplicates._apart(crowded, groups), draws).collect()
+        assert {r.node for r in pairs} == set(range(90, 100))
+        assert all(r.other < 90 for r in pairs)
+        assert len(pairs) <= 10 * draws
+
+
 @pytest.mark.parametrize("block", [8, 128])
 def test_links_equal_brute_force(corpus, prose, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
