@@ -17,6 +17,7 @@ from eventcraft.functions.numeric import (
     zero_fill,
 )
 from eventcraft.functions.flags import audit_stamp, case_flag
+from eventcraft.functions.distinct import count_distinct_ids
 
 __all__ = [
     "EVENT_FIELDS",
@@ -34,4 +35,5 @@ __all__ = [
     "zero_fill",
     "audit_stamp",
     "case_flag",
+    "count_distinct_ids",
 ]

@@ -42,9 +42,10 @@ def publish_silver(wh: Warehouse, models: EventModels) -> None:
     """Clean and rejected tables from one validation pass and one write.
 
     Bronze lies by load, and most events of a load are of the day before it.
-    These stay where they are; only the others are gathered by date.
+    These stay where they are; only the others are gathered by date.  The files
+    also hold what ``fact_events`` adds to the clean rows.
     """
-    rows = validation.silver_rows(models.validated, models.run_ts)
+    rows = marts.with_fact_columns(validation.silver_rows(models.validated, models.run_ts), models.run_ts)
     if is_large(models.bronze):
         in_place = ~F.col("rejected") & (F.datediff("loaded_at", "event_date") == 1)
         rows = rows.where(in_place).unionAll(rows.where(~in_place).hint("rebalance", "rejected", "event_date"))
@@ -187,12 +188,17 @@ def publish_from_raw(wh: Warehouse, run_ts: dt.datetime) -> None:
 
 
 def publish_models(wh: Warehouse, products: DataFrame, run_ts: dt.datetime) -> None:
-    """Silver, marts and gold, each built from the published tables before it."""
+    """Silver, marts and gold, each built from the published tables before it.
+
+    There is a row of ``fact_events`` for each clean event, so both tables share their files.
+    """
     models = EventModels(wh.table("bronze", "bronze_events"), products=products, run_ts=run_ts)
     publish_silver(wh, models)
     models.use(clean=wh.table("silver", "silver_events_clean"))
+    wh.share("marts", "fact_events", models.fact_events, ("silver", "silver_events_clean"), ["event_date"])
     for_each_table(lambda name: wh.publish(
-        getattr(models, name), "marts", name, ["event_date"] if name.startswith("fact_") else [], models.clean), MARTS)
+        getattr(models, name), "marts", name, ["event_date"] if name == "fact_purchases" else [], models.clean),
+        [name for name in MARTS if name != "fact_events"])
     models.use(fact_events=wh.table("marts", "fact_events"), fact_purchases=wh.table("marts", "fact_purchases"))
     for_each_table(lambda name: wh.publish(getattr(models, name), "gold", name), GOLD)
 

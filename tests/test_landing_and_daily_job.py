@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventcraft.functions.distinct import count_distinct_ids
 from eventcraft.functions.numeric import id_number
 from eventcraft.functions.payload import try_event_timestamp, try_price
 from eventcraft.operators import analytics, bronze, incremental, marts, validation
@@ -208,6 +209,38 @@ def test_large_and_small_builds_are_equal_after_an_erasure(spark, tmp_path, monk
     assert found[0] == found[1]
 
 
+def test_clean_events_and_their_facts_share_files(spark, tmp_path):
+    wh = Warehouse.isolated(spark, str(tmp_path), "shared")
+    rows = [event(event_id="a", user_id="gone"), event(event_id="b", event_type="login"), event(event_id="c"), event(event_id="c"), event(country="XX")]
+    wh.publish(raw_rows(spark, rows), "raw", "raw_events")
+    wh.publish(spark.createDataFrame([], CATALOG), "seeds", "products")
+    # Facts in a folder of their own, which must not keep the user.
+    own = EventModels(bronze.bronze_events(raw_rows(spark, rows), AS_OF), run_ts=AS_OF).fact_events
+    wh.publish(own, "marts", "fact_events", ["event_date"])
+    jobs.publish_from_raw(wh, AS_OF)
+    for left in (3, 2):
+        clean, facts = wh.table("silver", "silver_events_clean"), wh.table("marts", "fact_events").select(*marts.FACT_EVENT_COLUMNS)
+        assert sorted(map(str, facts.collect())) == sorted(map(str, marts.fact_events(clean, AS_OF).collect())) and facts.count() == left
+        assert set(facts.inputFiles()) == set(clean.inputFiles())
+        jobs.erase_users(spark, wh, ["gone"], AS_OF)
+    assert not holding("gone", tmp_path)
+
+
+def test_writing_by_partition_needs_no_sort(spark, tmp_path):
+    wh = Warehouse.isolated(spark, str(tmp_path), "unsorted")
+    wh.publish(spark.range(4).selectExpr("id", "id % 2 AS odd"), "gold", "numbers", ["odd"])
+    plan = spark.sql(f"EXPLAIN INSERT INTO {wh.name('gold', 'numbers')} SELECT id, id % 2 FROM range(4)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_distinct_ids_are_counted_by_short_hashes(spark):
+    ids = spark.createDataFrame([("a" * 36,), ("a" * 36,), ("a" * 35 + "b",), ("",), (None,)], "id string")
+    counted = ids.agg(count_distinct_ids(F.col("id")))
+    assert counted.first()[0] == 3
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "sha2" in plan
+
+
 def test_merges_join_only_events_of_both_sides(spark):
     rows = [("a", 1, "old"), ("a", 1, "old"), ("b", 1, "old"), (None, 2, "old"), ("c", 3, "old")]
     target = spark.createDataFrame(rows, "event_id string, part int, text string")
