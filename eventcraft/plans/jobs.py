Read bronze fewer times when copies of events are ranked (silver_events_clean)

Symptom: Publishing the silver tables scanned the whole bronze table about 15 times.
Evidence: Finding hot ids, sampling for the sort, the sort and the window each scanned bronze again for the few rows with a repeated or missing event id. The table was also counted twice.
Fix: One pass now stores the rows with a repeated or missing id, and the ranking steps read only those. Hot ids are found once, and bronze is counted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 823 -> 760 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 3.72 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5436 -> 3042 s, shuffle 2.68 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 45.30 -> 22.34 GB, longest task 109 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1267 -> 713 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 3.72 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -46,13 +46,14 @@ def publish_silver(wh: Warehouse, models: EventModels) -> None:
     also hold what ``fact_events`` adds to the clean rows.
     """
     rows = marts.with_fact_columns(validation.silver_rows(models.validated, models.run_ts), models.run_ts)
-    if is_large(models.bronze):
+    large = is_large(models.bronze)
+    if large:
         in_place = ~F.col("rejected") & (F.datediff("loaded_at", "event_date") == 1)
         rows = rows.where(in_place).unionAll(rows.where(~in_place).hint("rebalance", "rejected", "event_date"))
     wh.publish_split(
         rows, "silver", "rejected",
         {"false": ("silver_events_clean", validation.CLEAN_COLUMNS), "true": ("silver_events_rejected", validation.REJECTED_COLUMNS)},
-        partition_by=["event_date"], laid_out=models.bronze)
+        partition_by=["event_date"], in_place=large)
 
 
 def publish_bronze(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | None) -> None:

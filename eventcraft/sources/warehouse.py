@@ -88,16 +88,16 @@ class Warehouse:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
         return details.where("col_name = 'Location'").first()["data_type"]
 
-    def _write(self, df: DataFrame, folder: str, used: str | None, partition_by: Sequence[str], laid_out: DataFrame | None = None) -> str:
+    def _write(self, df: DataFrame, folder: str, used: str | None, partition_by: Sequence[str], in_place: bool = False) -> str:
         """Write ``df`` to that one of a table's two folders which is not ``used``, over what it held before.
 
         Rows are gathered by the partition columns before they are written, so
         a partition gets a few files of even size rather than one from each task.
-        See :meth:`publish` for ``laid_out``.
+        With ``in_place`` they are written where they are.
         """
         in_a = used is not None and f"/{folder.rsplit('/', 1)[-1]}/a" in used
         path, other = (f"{folder}/b", f"{folder}/a") if in_a else (f"{folder}/a", f"{folder}/b")
-        writer = (df.hint("rebalance", *partition_by) if partition_by and not is_large(laid_out) else df).write.mode("overwrite").option(
+        writer = (df.hint("rebalance", *partition_by) if partition_by and not in_place else df).write.mode("overwrite").option(
             "compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -117,21 +117,22 @@ class Warehouse:
         """
         self.ensure_layers([layer])
         used = self.stored_at(layer, table) if self.exists(layer, table) else None
-        path = self._write(df, self.location(layer, table), used, partition_by, laid_out)
+        path = self._write(df, self.location(layer, table), used, partition_by, bool(partition_by) and is_large(laid_out))
         self.point(layer, table, path, df.schema, partition_by)
         return self.table(layer, table).select(*df.columns)
 
     def publish_split(self, df: DataFrame, layer: str, by: str, tables: Mapping[str, tuple[str, Sequence[str]]],
-                      partition_by: Sequence[str] = (), laid_out: DataFrame | None = None) -> None:
+                      partition_by: Sequence[str] = (), in_place: bool = False) -> None:
         """Publish several tables of one layer from a single write of ``df``.
 
         ``tables`` gives, for each value of the column ``by``, the table that
-        takes the rows with it, and the columns of that table.
+        takes the rows with it, and the columns of that table.  With ``in_place``
+        the rows are not gathered by their partitions first.
         """
         self.ensure_layers([layer])
         names = [name for name, _ in tables.values()]
         used = self.stored_at(layer, names[0]) if self.exists(layer, names[0]) else None
-        path = self._write(df, self.location(layer, "-".join(names)), used, [by, *partition_by], laid_out)
+        path = self._write(df, self.location(layer, "-".join(names)), used, [by, *partition_by], in_place)
         for value, (name, columns) in tables.items():
             self.point(layer, name, f"{path}/{by}={value}", StructType([df.schema[c] for c in columns]), partition_by)
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from eventcraft.operators import bronze, validation
+from eventcraft.operators.ranking import number_within_groups
 from eventcraft.plans.models import EventModels
 from tests.helpers import DROP, LOAD_1, LOAD_2, event, raw_rows
 
@@ -108,6 +109,17 @@ def test_hot_groups_are_numbered_like_the_window(spark):
     assert sorted(r[0] for r in nulls) == list(range(1, 41))
 
 
+def test_copies_are_numbered_after_one_more_pass_over_the_table(spark):
+    rows = [("a", 1), ("a", 3), ("a", 3), ("b", 1), ("", 1), (None, 1), (None, 2)]
+    spark.createDataFrame(rows, "event_id string, place int").createOrReplaceTempView("rows_to_number")
+    for hot_rows in (1, 10**9):
+        numbered = number_within_groups(spark.table("rows_to_number"), "event_id", [F.col("place").desc()], hot_rows=hot_rows, sample_fraction=1.0)
+        assert sorted(map(tuple, numbered.collect()), key=str) == sorted([
+            ("a", 3, 1), ("a", 3, 2), ("a", 1, 3), ("b", 1, 1), ("", 1, 1), (None, 2, 1), (None, 1, 2)], key=str)
+        # Only rows whose id occurs once are still to be read from the table.
+        assert numbered._jdf.queryExecution().analyzed().toString().count("SubqueryAlias rows_to_number") == 1
+
+
 def test_every_bronze_row_lands_once(spark):
     rows = raw_rows(spark, [event(event_id=f"e{i % 7}", price=(-1 if i % 5 == 0 else 3)) for i in range(40)])
     models = EventModels(bronze.bronze_events(rows))
