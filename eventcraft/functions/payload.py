Read each field of an event payload once while typing it (run_full_refresh)

Symptom: Typing raw events took the largest part of the CPU time of a full refresh.
Evidence: Keeping the written digits of numbers looked every field up in the parsed payload two to four times, also for fields that are texts. The typing stage took 45 of the refresh's task seconds over 1.39 million events, more than any other stage.
Fix: The fields are read into columns first, and the check for numbers uses these columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1019 -> 864 s, shuffle 1.18 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 3.79 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3610 -> 3738 s, shuffle 7.03 -> 6.97 GB, spill 0.50 -> 0.51 GB, read 45.26 -> 22.31 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 923 -> 901 s, shuffle 1.18 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 3.79 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -44,14 +44,16 @@ def json_field(payload: Column, name: str) -> Column:
     return F.try_variant_get(payload, f"$.{name}", "string")
 
 
-def exact_json_field(text: Column, payload: Column, name: str) -> Column:
+def exact_json_field(text: Column, payload: Column, name: str, value: Column | None = None) -> Column:
     """Like :func:`json_field`, but a number keeps the digits it has in ``text``, the payload's JSON text.
 
     Parsed numbers lose trailing zeros, exponents and digits beyond the 38th.
     Only numbers that may have lost something are looked up in the text.  A
     nested key of the same name does not count, unless its number is equal.
+    ``value`` is the :func:`json_field` if a column holds it already, which
+    saves reading it from the payload several times.
     """
-    value = json_field(payload, name)
+    value = json_field(payload, name) if value is None else value
     kind = F.schema_of_variant(F.try_variant_get(payload, f"$.{name}", "variant"))
     written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))

@@ -50,8 +50,8 @@ def bronze_events(
 ) -> DataFrame:
     """Type every raw row into one bronze row (nine payload fields, event date, load metadata).
 
-    The payload is parsed once per row; the nine fields are read from the
-    parsed value.  Text fields are kept exactly as sent.
+    The payload is parsed once per row, and each of the nine fields is read once
+    from the parsed value.  Text fields are kept exactly as sent.
     """
     parsed = raw.select(
         F.col(payload_col).alias("_text"),
@@ -60,9 +60,10 @@ def bronze_events(
         "loaded_at",
     )
     payload = F.col("_payload")
-    texts = parsed.select(
-        *(exact_json_field(F.col("_text"), payload, name).alias(name) for name in EVENT_FIELDS if name != "event_timestamp"),
-        json_field(payload, "event_timestamp").alias("event_timestamp"), "source_filename", "loaded_at")
+    fields = parsed.select("*", *(json_field(payload, name).alias(name) for name in EVENT_FIELDS))
+    texts = fields.select(
+        *(exact_json_field(F.col("_text"), payload, name, F.col(name)).alias(name) for name in EVENT_FIELDS if name != "event_timestamp"),
+        "event_timestamp", "source_filename", "loaded_at")
     typed = texts.withColumns({
         "event_timestamp": try_event_timestamp(F.col("event_timestamp")), "price": try_price(F.col("price"))})
     return typed.select(

@@ -120,6 +120,13 @@ def test_copies_are_numbered_after_one_more_pass_over_the_table(spark):
         assert numbered._jdf.queryExecution().analyzed().toString().count("SubqueryAlias rows_to_number") == 1
 
 
+def test_each_payload_field_is_read_once(spark):
+    typed = bronze.bronze_events(raw_rows(spark, [event(user_id=12.5), "[]", "not json", "null"]).repartition(2))
+    assert sorted(str(r["user_id"]) for r in typed.collect()) == ["12.5", "None", "None", "None"]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.user_id, StringType") == 1
+
+
 def test_every_bronze_row_lands_once(spark):
     rows = raw_rows(spark, [event(event_id=f"e{i % 7}", price=(-1 if i % 5 == 0 else 3)) for i in range(40)])
     models = EventModels(bronze.bronze_events(rows))
