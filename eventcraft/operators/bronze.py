Parse raw events again only for lists when users are removed (erase_users)

Symptom: Removing two users from the raw table took over half as much CPU time as typing every event.
Evidence: After the check of its user, each payload was parsed again to look for a list of events, though nearly all payloads are single events. The stage took 32.6 CPU seconds over 1.39 million events.
Fix: Only texts that begin with a bracket are parsed again for the events in their list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2998 -> 2811 s, shuffle 4.42 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 20.88 -> 12.40 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 14338 -> 12136 s, shuffle 29.87 -> 29.73 GB, spill 0.00 -> 0.00 GB, read 122.76 -> 72.85 GB, longest task 68 -> 56 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3212 -> 2730 s, shuffle 4.42 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 20.88 -> 12.40 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -119,7 +119,8 @@ def without_users(raw: DataFrame, user_ids: Sequence[str]) -> DataFrame:
 
     events = F.try_variant_get(payload, "$", "array<variant>")
     kept = F.filter(events, lambda event: ~erased(event))
-    shrunk = F.coalesce(F.size(kept) < F.size(events), F.lit(False))
+    # Only texts that begin as an array are parsed again for their objects.
+    shrunk = F.col("raw_event").rlike(r"^\s*\[") & F.coalesce(F.size(kept) < F.size(events), F.lit(False))
     rest = F.when(shrunk, F.when(F.size(kept) > 0, F.to_json(kept))).otherwise(F.col("raw_event"))
     return raw.where(~erased(payload)).withColumn("raw_event", rest).where(F.col("raw_event").isNotNull())
 

@@ -1,6 +1,7 @@
 """Bronze typing and validation rules on hand-built events (all made up for the tests)."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -127,6 +128,17 @@ def test_each_payload_field_is_read_once(spark):
     assert plan.count("$.user_id, StringType") == 1
 
 
+def test_only_array_payloads_are_searched_for_objects_of_users(spark):
+    gone, kept = event(user_id="gone"), event(user_id="kept")
+    lists = [json.dumps([gone, kept]), " \n\t[" + json.dumps(gone) + "]", json.dumps([kept]), "[]"]
+    others = [json.dumps(gone), json.dumps(kept), "[not json", "", json.dumps({"users": [gone]})]
+    raw = raw_rows(spark, lists + others).unionByName(raw_rows(spark, ["{}"]).withColumn("raw_event", F.lit(None).cast("string")))
+    left = bronze.without_users(raw, ["gone"])
+    assert sorted(r["raw_event"] for r in left.collect()) == sorted(
+        [json.dumps([kept], separators=(",", ":"), sort_keys=True).replace("20.0", "20"), *lists[2:], *others[1:]])
+    assert r"RLIKE(raw_event" in left._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_bronze_row_lands_once(spark):
     rows = raw_rows(spark, [event(event_id=f"e{i % 7}", price=(-1 if i % 5 == 0 else 3)) for i in range(40)])
     models = EventModels(bronze.bronze_events(rows))
